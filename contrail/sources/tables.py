@@ -6,6 +6,7 @@ named ``<table>.parquet``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,4 +33,26 @@ def to_raw_schema(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
 
 
-__all__ = ["RAW_COLUMNS", "read_raw", "read_table", "table_path", "to_raw_schema"]
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a readable Parquet table exists at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
+def ensure_table(spark: SparkSession, path: str, schema) -> None:
+    """Create an empty Parquet table with ``schema`` at ``path`` if none exists."""
+    if not table_exists(spark, path):
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+
+
+def append_raw(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Append rows to a raw table under the declared schema, creating it if missing.
+
+    The caller checks required columns first: Parquet does not enforce them.
+    """
+    ensure_table(spark, path, RAW_SCHEMA)
+    to_raw_schema(rows).write.mode("append").parquet(path)

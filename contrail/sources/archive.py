@@ -65,9 +65,9 @@ def read_archive(archive_files: DataFrame) -> DataFrame:
     texts = F.from_json("content", f"array<{text_schema(with_ingestion=True)}>")
     parsed = archive_files.select("path", doc.alias("doc"), texts.alias("texts"))
     elements = F.when(J.is_array(F.col("doc")), J.as_array(F.col("doc")))
-    records = F.transform(
-        elements, lambda e, i: report_struct(e, with_ingestion=True, texts=F.get(F.col("texts"), i))
-    )
+    empty_texts = F.array().cast(f"array<{text_schema(with_ingestion=True)}>")
+    zipped = F.arrays_zip(elements.alias("e"), F.coalesce(F.col("texts"), empty_texts).alias("t"))
+    records = F.transform(zipped, lambda z: report_struct(z["e"], with_ingestion=True, texts=z["t"]))
     return parsed.select(
         "path",
         J.is_array(F.col("doc")).alias("readable"),

@@ -105,13 +105,14 @@ def classify(messages: DataFrame) -> DataFrame:
     has_icao_key = J.field(F.col("doc"), "$.icao24").isNotNull()
     flights = F.when(F.col("is_object"), J.as_array(F.col("doc"), "$.flights"))
     flight_texts = F.from_json("data", f"struct<flights: array<{text_schema()}>>")["flights"]
+    empty_texts = F.array().cast(f"array<{text_schema()}>")
+    zipped = F.arrays_zip(
+        F.col("flights").alias("f"), F.coalesce(F.col("flight_texts"), empty_texts).alias("t")
+    )
     parsed = (
         parsed.withColumn("flights", flights)
         .withColumn("flight_texts", F.when(F.col("is_object"), flight_texts))
-        .withColumn(
-            "records",
-            F.transform(F.col("flights"), lambda f, i: report_struct(f, texts=F.get(F.col("flight_texts"), i))),
-        )
+        .withColumn("records", F.transform(zipped, lambda z: report_struct(z["f"], texts=z["t"])))
     )
     bad_flight = F.exists(F.col("records"), lambda r: lacks_required(r))
     non_empty = F.coalesce(F.size("flights") > 0, F.lit(False))
@@ -146,9 +147,10 @@ def envelope_rows(classified: DataFrame, ts: Column, only_loadable: bool = True)
 
 def flat_rows(classified: DataFrame) -> DataFrame:
     """One raw row per flat message, read by name, with ``message_id``."""
-    flat = classified.where(F.col("kind") == F.lit(FLAT))
-    texts = F.from_json("data", text_schema(with_ingestion=True))
-    record = report_struct(F.col("doc"), with_ingestion=True, texts=texts)
+    flat = classified.where(F.col("kind") == F.lit(FLAT)).withColumn(
+        "flat_texts", F.from_json("data", text_schema(with_ingestion=True))
+    )
+    record = report_struct(F.col("doc"), with_ingestion=True, texts=F.col("flat_texts"))
     return flat.select("message_id", "publish_time", record.alias("r")).select(
         "message_id", "publish_time", *[F.col(f"r.{c}").alias(c) for c in RAW_COLUMNS]
     )

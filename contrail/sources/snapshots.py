@@ -90,19 +90,25 @@ def snapshot_scan(snapshots: DataFrame) -> DataFrame:
 
 
 def _indexed_states(states: Column, texts: Column | None = None) -> Column:
-    """``array<struct<state_index, element_count, elements, texts>>`` of every state."""
+    """``array<struct<state_index, element_count, elements, texts>>`` of every state.
 
-    def one(s, i):
-        arr = J.as_array(s)
-        raw = F.get(texts, i) if texts is not None else F.lit(None).cast("array<string>")
+    The variant states and their JSON texts are zipped outside the lambda,
+    so each body's text parse is evaluated once, not once per state.
+    """
+    if texts is None:
+        texts = F.lit(None).cast("array<array<string>>")
+    zipped = F.arrays_zip(states.alias("s"), F.coalesce(texts, F.array().cast("array<array<string>>")).alias("t"))
+
+    def one(z, i):
+        arr = J.as_array(z["s"])
         return F.struct(
             i.cast("int").alias("state_index"),
             F.when(arr.isNotNull(), F.size(arr)).cast("int").alias("element_count"),
             arr.alias("elements"),
-            raw.alias("texts"),
+            z["t"].alias("texts"),
         )
 
-    return F.transform(states, one)
+    return F.transform(zipped, one)
 
 
 def _usable(s: Column) -> Column:

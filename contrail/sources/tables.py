@@ -56,3 +56,62 @@ def append_raw(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """
     ensure_table(spark, path, RAW_SCHEMA)
     to_raw_schema(rows).write.mode("append").parquet(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file rather than a folder."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a Parquet table, or an empty frame with ``schema`` when it does not exist yet."""
+    if table_exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+VERSION_PREFIX = "v_"
+
+
+def replace_table(df: DataFrame, table_root: str, version: str) -> str:
+    """Write ``df`` as a new version of the table at ``table_root``; returns its folder.
+
+    Versions are sibling folders; a version counts once its write commits
+    (Spark's ``_SUCCESS`` marker).  Readers of ``read_current`` keep seeing
+    the previous version until then, so a failed run leaves the table
+    readable and whole, and no write ever touches a folder being read.
+    """
+    folder = f"{table_root.rstrip('/')}/{VERSION_PREFIX}{version}"
+    df.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def current_version(spark: SparkSession, table_root: str) -> str | None:
+    """Folder of the newest committed version of a versioned table, if any."""
+    p, fs = _fs(spark, table_root)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    done = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(VERSION_PREFIX):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                done.append(str(status.getPath()))
+    return max(done) if done else None
+
+
+def read_current(spark: SparkSession, table_root: str) -> DataFrame:
+    """Read the newest committed version of a versioned table."""
+    folder = current_version(spark, table_root)
+    if folder is None:
+        raise FileNotFoundError(f"no committed version under {table_root}")
+    return spark.read.parquet(folder)

@@ -33,7 +33,7 @@ def newest_versions(cleaned: DataFrame) -> DataFrame:
     return keyed.groupBy(*KEY).agg(F.max(F.struct(*NEWEST_ORDER)).alias("_newest"))
 
 
-def merge_refresh(cleaned: DataFrame) -> DataFrame:
+def merge_refresh(cleaned: DataFrame, flag_column: str | None = None) -> DataFrame:
     """Refresh each keyed row from the newest version of its key.
 
     A row whose ``ingestion_timestamp`` is strictly older than its key's newest
@@ -45,6 +45,9 @@ def merge_refresh(cleaned: DataFrame) -> DataFrame:
     per key), and a left join on the key brings them back.  The aggregate side
     has one row per key, so it grows with the data and is never broadcast;
     adaptive execution splits a hot key's join partition.
+
+    ``flag_column``, when given, names an extra boolean column that is true
+    on the rows the merge changed.
     """
     newest = newest_versions(cleaned)
     joined = cleaned.join(newest, on=KEY, how="left")
@@ -57,6 +60,8 @@ def merge_refresh(cleaned: DataFrame) -> DataFrame:
             cols.append(F.when(older, F.col(f"_newest.{c}")).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
+    if flag_column:
+        cols.append(older.alias(flag_column))
     return joined.select(*cols)
 
 

@@ -6,7 +6,6 @@ named ``<table>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +33,16 @@ def to_raw_schema(df: DataFrame) -> DataFrame:
 
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a readable Parquet table exists at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+    """True when a table (file or folder) exists at ``path``."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
 
 
 def ensure_table(spark: SparkSession, path: str, schema) -> None:
@@ -58,12 +60,6 @@ def append_raw(spark: SparkSession, rows: DataFrame, path: str) -> None:
     to_raw_schema(rows).write.mode("append").parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a single file rather than a folder."""
     p, fs = _fs(spark, path)

@@ -33,6 +33,11 @@ def newest_versions(cleaned: DataFrame) -> DataFrame:
     return keyed.groupBy(*KEY).agg(F.max(F.struct(*NEWEST_ORDER)).alias("_newest"))
 
 
+# Null-key rows never match; they are spread over this many join partitions
+# instead of all hashing to the one partition of the null key.
+NULL_KEY_SPREAD = 64
+
+
 def merge_refresh(cleaned: DataFrame, flag_column: str | None = None) -> DataFrame:
     """Refresh each keyed row from the newest version of its key.
 
@@ -49,8 +54,10 @@ def merge_refresh(cleaned: DataFrame, flag_column: str | None = None) -> DataFra
     ``flag_column``, when given, names an extra boolean column that is true
     on the rows the merge changed.
     """
-    newest = newest_versions(cleaned)
-    joined = cleaned.join(newest, on=KEY, how="left")
+    newest = newest_versions(cleaned).withColumn("_spread", F.lit(0))
+    null_key = F.col("icao24").isNull() | F.col("time_position").isNull()
+    spread = F.when(null_key, F.pmod(F.xxhash64(*[F.col(c) for c in cleaned.columns]), F.lit(NULL_KEY_SPREAD))).otherwise(F.lit(0))
+    joined = cleaned.withColumn("_spread", spread).join(newest, on=KEY + ["_spread"], how="left")
     older = F.col("_newest.ingestion_timestamp").isNotNull() & (
         F.col("ingestion_timestamp") < F.col("_newest.ingestion_timestamp")
     )
@@ -65,6 +72,24 @@ def merge_refresh(cleaned: DataFrame, flag_column: str | None = None) -> DataFra
     return joined.select(*cols)
 
 
+DEDUP_MODES = ("refresh", "latest", "none")
+
+
+def deduplicate(cleaned: DataFrame, mode: str = "refresh") -> DataFrame:
+    """Apply one duplicate policy to cleaned reports.
+
+    ``refresh`` (the cleaning job's merge: no row removed), ``latest`` (one
+    row per key) or ``none``.
+    """
+    if mode == "refresh":
+        return merge_refresh(cleaned)
+    if mode == "latest":
+        return latest_per_key(cleaned)
+    if mode == "none":
+        return cleaned
+    raise ValueError(f"unknown dedup mode {mode!r}; expected one of {DEDUP_MODES}")
+
+
 def refreshed_count(cleaned: DataFrame) -> DataFrame:
     """One row, ``updated``: how many rows ``merge_refresh`` changes."""
     newest = newest_versions(cleaned)

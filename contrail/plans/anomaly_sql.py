@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for scoring with the stored anomaly model."""
+"""Expected-result SQL (DuckDB dialect) for scoring with the stored anomaly model."""
 
 from contrail.plans.cleaning_sql import MERGED_CTE
 

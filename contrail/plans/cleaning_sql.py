@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaning queries.
+"""Expected-result SQL (DuckDB dialect) for the cleaning queries.
 
 Each constant states one query's result over the landed tables registered as
 views under their own names; tests compare the Spark queries with it.

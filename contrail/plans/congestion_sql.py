@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the congestion analyses."""
+"""Expected-result SQL (DuckDB dialect) for the congestion analyses."""
 
 from contrail.plans.cleaning_sql import MERGED_CTE, QUALITY_FLAG_EXPR, RAW_COLUMNS_SQL, VALIDITY_PREDICATE
 

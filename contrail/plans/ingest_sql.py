@@ -1,4 +1,4 @@
-r"""Reference SQL (DuckDB dialect) for decoding landed responses and archives.
+r"""Expected-result SQL (DuckDB dialect) for decoding landed responses and archives.
 
 JSON text is guarded with ``json_valid`` before any other JSON function, and
 values are read only when their JSON type matches: a number where text is

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the deterministic streaming queries.
+"""Expected-result SQL (DuckDB dialect) for the deterministic streaming queries.
 
 A stream run to completion over the landed messages equals a batch query
 over them: each message id once, classified, decoded and aggregated.

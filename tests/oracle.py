@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference SQL run in DuckDB.
+"""Comparing Spark results with expected-result SQL run in DuckDB.
 
 Rows are compared as multisets, after normalising values: timestamps to
 epoch microseconds (UTC), floats by exact value (NaN equal to NaN, -0.0

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly the SQL's rows (DuckDB)."""
+"""Every query with expected-result SQL returns exactly the SQL's rows (DuckDB)."""
 
 import pytest
 
@@ -70,12 +70,12 @@ def con(root):
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, root, con, name):
+def test_matches_expected_sql(spark, root, con, name):
     query, sql = PAIRS[name]
     assert diff(query(spark, root), con, sql) == ""
 
 
 @pytest.mark.parametrize("name", ODD)
-def test_matches_reference_sql_on_odd_tables(spark, odd_root, name):
+def test_matches_expected_sql_on_odd_tables(spark, odd_root, name):
     query, sql = PAIRS[name]
     assert diff(query(spark, odd_root), duck(odd_root), sql) == ""

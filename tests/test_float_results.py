@@ -1,4 +1,4 @@
-"""Aggregated floating results agree with the reference SQL to rounding error.
+"""Aggregated floating results agree with the expected-result SQL to rounding error.
 
 Sums of doubles depend on summation order, which differs between engines
 and partitionings, so these are compared with a relative tolerance.

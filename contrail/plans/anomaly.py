@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import anomaly
 from contrail.plans.cleaning import feature_rows
-from contrail.session import configure, run_folder
-from contrail.sources.tables import read_table
+from contrail.session import configure, workspace
+from contrail.sources.tables import read_table, replace_table
 
 
 def stored_model(spark: SparkSession, root: str) -> anomaly.AnomalyModel:
@@ -21,16 +24,22 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
     return anomaly.feature_statistics(feature_rows(spark, root))
 
 
+def model_table_root(spark: SparkSession) -> str:
+    """Where trained models are stored: a versioned table in the workspace."""
+    return f"{workspace(spark)}/contrail/tables/anomaly_model"
+
+
 def kmeans_train(spark: SparkSession, root: str) -> DataFrame:
-    """Train k = 5 clusters on the feature rows and store the model.
+    """Train k = 5 clusters on the feature rows and replace the stored model.
 
-    The model replaces the one in a fresh run folder under the workspace
-    (never the folder it reads) and is returned as stored.
+    The model is written as a new version of the workspace's model table
+    (never over the model it was given), which ``read_current`` then serves;
+    the version written is returned.
     """
     model = anomaly.train(feature_rows(spark, root))
-    target = f"{run_folder(spark, 'kmeans_train')}/anomaly_model.parquet"
-    model.to_table(spark).coalesce(1).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S_%f") + "_" + uuid.uuid4().hex[:8]
+    folder = replace_table(model.to_table(spark).coalesce(1), model_table_root(spark), version)
+    return spark.read.parquet(folder)
 
 
 def kmeans_centroids(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from contrail.plans.congestion import top_countries
 from contrail.plans.ingest import BatchTables, run_batch_ingest
 from contrail.plans.streams import run_envelope_ingest
 from contrail.schemas import RAW_COLUMNS, RAW_SCHEMA
-from contrail.session import configure, run_folder
+from contrail.session import configure, run_folder, workspace
 from contrail.sources import audit
 from contrail.sources.export import export_csv as write_csv
 from contrail.sources.export import read_csv
@@ -83,10 +83,15 @@ def run_clean_refresh(
     return CleanRun(cleaned_root, folder, rows, updated if merge else None, log_error)
 
 
+def cleaned_table_root(spark: SparkSession) -> str:
+    """The workspace's cleaned report table, replaced in full by each cleaning run."""
+    return f"{workspace(spark)}/contrail/tables/flights_cleaned"
+
+
 def _cleaning_job(spark: SparkSession, root: str, job: str, profile: str, merge: bool) -> DataFrame:
     folder = run_folder(spark, job)
-    run_clean_refresh(spark, read_raw(spark, root), f"{folder}/flights_cleaned", f"{folder}/activity_log", profile, merge)
-    return read_current(spark, f"{folder}/flights_cleaned")
+    run = run_clean_refresh(spark, read_raw(spark, root), cleaned_table_root(spark), f"{folder}/activity_log", profile, merge)
+    return spark.read.parquet(run.version_folder)
 
 
 def clean_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from contrail.plans.anomaly import stored_model
 from contrail.plans.ingest import batch_ingest
 from contrail.schemas import ACTIVITY_LOG_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from contrail.session import configure, run_folder
-from contrail.sources.tables import read_raw, table_path
+from contrail.sources.tables import read_or_empty, read_raw, table_path
 from contrail.streaming import ingest as I
 from contrail.streaming import producers as P
 from contrail.streaming import views as V
@@ -94,14 +94,14 @@ def _complete(spark: SparkSession, view: DataFrame, job: str) -> DataFrame:
     folder = run_folder(spark, job)
     result = f"{folder}/result"
     _finish(V.complete_to_table(view, result, f"{folder}/_checkpoint"))
-    return spark.read.parquet(result)
+    return read_or_empty(spark, result, view.schema)
 
 
 def _appended(spark: SparkSession, stream: DataFrame, job: str) -> DataFrame:
     folder = run_folder(spark, job)
     result = f"{folder}/result"
     _finish(V.append_to_table(stream, result, f"{folder}/_checkpoint"))
-    return spark.read.parquet(result)
+    return read_or_empty(spark, result, stream.schema)
 
 
 def stream_stats(spark: SparkSession, root: str) -> DataFrame:

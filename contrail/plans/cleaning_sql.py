@@ -81,3 +81,46 @@ merged AS (
     c.speed_category, c.altitude_zone, c.geographic_region, c.hour_of_day, c.day_of_week, c.data_quality_flag
   FROM cleaned c LEFT JOIN newest n ON c.icao24 = n.icao24 AND c.time_position = n.time_position),
 airborne AS (SELECT * FROM merged WHERE on_ground = false AND data_quality_flag = 'VALID')"""
+
+
+# The console profile's classes: no UNKNOWN branches and no INVALID_SPEED flag.
+CONSOLE_SPEED_CATEGORY_EXPR = """CASE WHEN velocity < 50 THEN 'SLOW'
+  WHEN velocity < 200 THEN 'NORMAL' WHEN velocity < 350 THEN 'FAST' ELSE 'VERY_FAST' END"""
+CONSOLE_ALTITUDE_ZONE_EXPR = """CASE WHEN on_ground THEN 'GROUND'
+  WHEN baro_altitude < 3000 THEN 'LOW' WHEN baro_altitude < 9000 THEN 'MEDIUM'
+  WHEN baro_altitude < 12000 THEN 'HIGH' ELSE 'VERY_HIGH' END"""
+CONSOLE_QUALITY_FLAG_EXPR = """CASE WHEN icao24 IS NULL OR origin_country IS NULL THEN 'INVALID'
+  WHEN longitude IS NULL AND latitude IS NULL THEN 'NO_POSITION' ELSE 'VALID' END"""
+
+# Results without their run-time column (processed_at).
+CLEAN_FLIGHTS_BUT_STAMP = f"WITH {CLEANED_CTE} SELECT * FROM cleaned"
+
+CLEAN_FLIGHTS_CONSOLE_BUT_STAMP = f"""SELECT {RAW_COLUMNS_SQL},
+  {CONSOLE_SPEED_CATEGORY_EXPR} AS speed_category,
+  {CONSOLE_ALTITUDE_ZONE_EXPR} AS altitude_zone,
+  {REGION_EXPR} AS geographic_region,
+  {HOUR_EXPR} AS hour_of_day,
+  {DAY_EXPR} AS day_of_week,
+  {CONSOLE_QUALITY_FLAG_EXPR} AS data_quality_flag
+FROM flights_raw WHERE {VALIDITY_PREDICATE}"""
+
+MERGE_REFRESH_BUT_STAMP = f"WITH {MERGED_CTE} SELECT * FROM merged"
+
+AIRBORNE_VALID_BUT_STAMP = f"WITH {MERGED_CTE} SELECT * FROM airborne"
+
+FEATURE_ROWS_BUT_STAMP = f"""WITH {MERGED_CTE}
+SELECT * FROM airborne
+WHERE velocity IS NOT NULL AND NOT isnan(velocity) AND baro_altitude IS NOT NULL AND NOT isnan(baro_altitude)
+  AND vertical_rate IS NOT NULL AND NOT isnan(vertical_rate)"""
+
+LATEST_PER_KEY_BUT_STAMP = f"""WITH {CLEANED_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY icao24, time_position ORDER BY
+      ingestion_timestamp DESC NULLS LAST, last_contact DESC NULLS LAST, callsign DESC NULLS LAST,
+      velocity DESC NULLS LAST, baro_altitude DESC NULLS LAST, icao24 DESC NULLS LAST,
+      origin_country DESC NULLS LAST, time_position DESC NULLS LAST, longitude DESC NULLS LAST,
+      latitude DESC NULLS LAST, on_ground DESC NULLS LAST, true_track DESC NULLS LAST,
+      vertical_rate DESC NULLS LAST, geo_altitude DESC NULLS LAST, squawk DESC NULLS LAST,
+      ingestion_source DESC NULLS LAST) AS rn
+  FROM cleaned)
+SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1"""

@@ -152,3 +152,14 @@ failed AS (
 SELECT icao24, callsign, origin_country, time_position, last_contact, longitude, latitude, baro_altitude,
   on_ground, velocity, true_track, vertical_rate, geo_altitude, squawk, ingestion_source, ingestion_timestamp
 FROM records WHERE path NOT IN (SELECT path FROM failed)"""
+
+
+# Results without their run-time column (ingestion_timestamp).
+BATCH_INGEST_BUT_STAMP = f"""WITH {STATES_CTE},
+decoded AS (SELECT landed_file, {_state_columns()} FROM usable),
+failed AS (SELECT DISTINCT landed_file FROM decoded WHERE icao24 IS NULL OR origin_country IS NULL)
+SELECT * EXCLUDE (landed_file), 'batch' AS ingestion_source FROM decoded
+WHERE landed_file NOT IN (SELECT landed_file FROM failed)"""
+
+INGESTION_STAMP_BUT_STAMP = f"""WITH {STATES_CTE}
+SELECT landed_file, state_index, {_state_columns()}, 'batch' AS ingestion_source FROM usable"""

@@ -74,14 +74,14 @@ SELECT {_REPORT_COLUMNS}, ingestion_source, ingestion_timestamp FROM flat_rows
 WHERE icao24 IS NOT NULL AND origin_country IS NOT NULL AND ingestion_source IS NOT NULL
   AND ingestion_timestamp IS NOT NULL"""
 
-_STREAM_AIRBORNE = f"""streamed AS (
+STREAM_AIRBORNE_CTE = f"""streamed AS (
   SELECT *, {SPEED_CATEGORY_EXPR} AS speed_category, {ALTITUDE_ZONE_EXPR} AS altitude_zone,
     {REGION_EXPR} AS geographic_region, {HOUR_EXPR} AS hour_of_day, {DAY_EXPR} AS day_of_week,
     {QUALITY_FLAG_EXPR} AS data_quality_flag
   FROM appended WHERE {VALIDITY_PREDICATE}),
 streamed_airborne AS (SELECT * FROM streamed WHERE on_ground = false AND data_quality_flag = 'VALID')"""
 
-STREAM_HOURLY_TRAFFIC = f"""WITH {MESSAGES_CTE}, {_STREAM_AIRBORNE}
+STREAM_HOURLY_TRAFFIC = f"""WITH {MESSAGES_CTE}, {STREAM_AIRBORNE_CTE}
 SELECT hour_of_day, count(*) AS total_flights, round(avg(velocity) * 3.6, 1) AS avg_speed_kmh,
   round(avg(baro_altitude), 0) AS avg_altitude_m
 FROM streamed_airborne WHERE hour_of_day IS NOT NULL GROUP BY hour_of_day"""
@@ -134,3 +134,13 @@ SELECT landed_file, landed_at,
 FROM parsed
 WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.states') = 'ARRAY' AND json_array_length(doc, '$.states') > 0"""
 
+
+
+# Results without their run-time column (ingestion_timestamp).
+STREAM_INGEST_BUT_STAMP = f"""WITH {MESSAGES_CTE}
+SELECT {_REPORT_COLUMNS}, 'streaming' AS ingestion_source FROM appended"""
+
+ENVELOPE_DECODE_BUT_STAMP = f"""WITH {MESSAGES_CTE}
+SELECT r.message_id, r.flight_index, {", ".join("r." + c.strip() for c in _REPORT_COLUMNS.split(","))},
+  'streaming' AS ingestion_source
+FROM flight_rows r JOIN classified c USING (message_id) WHERE c.kind IN ('envelope', 'missing_required')"""

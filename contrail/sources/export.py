@@ -8,12 +8,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-CSV_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": '""', "encoding": "UTF-8"}
+# The writer trims white space at both ends of values by default; text is
+# exported as it is (some callsigns keep a trailing space).
+CSV_OPTIONS = {
+    "header": "true",
+    "nullValue": "",
+    "emptyValue": '""',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 # On reading, an unquoted empty field is the parser's null value and a quoted
 # empty field its empty value.  Spark also maps any field equal to
 # ``nullValue`` to null, so ``nullValue`` is set to a control character that
 # exported text does not contain, leaving '""' to read as ''.
-CSV_READ_OPTIONS = {"header": "true", "nullValue": "\u0000", "emptyValue": "", "encoding": "UTF-8"}
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "nullValue": "\u0000",
+    "emptyValue": "",
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_csv(df: DataFrame, path: str) -> None:

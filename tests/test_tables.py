@@ -27,8 +27,10 @@ def test_raw_table_created_with_declared_schema(spark, scratch):
 
 
 def test_csv_keeps_null_and_empty_apart(spark, scratch):
-    # Made-up rows: a null, an empty string and non-ASCII text.
-    df = spark.createDataFrame([(None, 1.5), ("", 2.0), ("Türkiye, \"Republic\"", -0.25)], "name string, v double")
+    # Made-up rows: a null, an empty string, non-ASCII text and edge spaces.
+    df = spark.createDataFrame(
+        [(None, 1.5), ("", 2.0), ("Türkiye, \"Republic\"", -0.25), (" FL1 ", 3.0)], "name string, v double"
+    )
     path = f"{scratch}/out"
     export_csv(df, path)
     back = read_csv(spark, path, df.schema)

@@ -64,3 +64,55 @@ def test_first_write_wins(spark, scratch):
 def test_landed_stream_reads_a_single_file(spark, root):
     stream = landed_stream(spark, f"{root}/feed_messages.parquet")
     assert stream.isStreaming and "message_id" in stream.columns
+
+
+def _view_twice(spark, scratch, make_view, files):
+    """Run a complete-mode view over landed files, restarting after each file."""
+    from contrail.streaming.views import complete_to_table
+
+    landing = f"{scratch}/landing"
+    for name, items in files:
+        land(spark, landing, name, items)
+        view = make_view(spark.readStream.schema(SCHEMA).parquet(f"{landing}/*"))
+        complete_to_table(view, f"{scratch}/result", f"{scratch}/ck").awaitTermination()
+    return spark.read.parquet(f"{scratch}/result")
+
+
+def _one_pass(spark, scratch, make_view, files):
+    from contrail.streaming.views import complete_to_table
+
+    landing = f"{scratch}/landing_once"
+    for name, items in files:
+        land(spark, landing, name, items)
+    view = make_view(spark.readStream.schema(SCHEMA).parquet(f"{landing}/*"))
+    complete_to_table(view, f"{scratch}/result_once", f"{scratch}/ck_once").awaitTermination()
+    return spark.read.parquet(f"{scratch}/result_once")
+
+
+MOVES = [
+    ("a", [("1", envelope(dict(FLIGHT, icao24="p1", time_position=100, longitude=1.0),
+                          dict(FLIGHT, icao24="p2", time_position=100, longitude=30.0, latitude=45.0)))]),
+    ("b", [("2", envelope(dict(FLIGHT, icao24="p1", time_position=200, longitude=2.0))),
+           ("1", envelope(dict(FLIGHT, icao24="p1", time_position=100, longitude=1.0),
+                          dict(FLIGHT, icao24="p2", time_position=100, longitude=30.0, latitude=45.0))),
+           ("3", envelope(dict(FLIGHT, icao24="p2", time_position=50, longitude=9.0)))]),
+]
+
+
+def test_latest_positions_survive_restarts(spark, scratch):
+    from contrail.streaming.views import stream_latest_positions
+
+    twice = _view_twice(spark, scratch, stream_latest_positions, MOVES)
+    once = _one_pass(spark, scratch, stream_latest_positions, MOVES)
+    got = sorted((r["icao24"], r["longitude"]) for r in twice.collect())
+    assert got == [("p1", 2.0), ("p2", 30.0)]
+    assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_region_traffic_survives_restarts(spark, scratch):
+    from contrail.streaming.views import stream_region_traffic
+
+    twice = _view_twice(spark, scratch, stream_region_traffic, MOVES)
+    once = _one_pass(spark, scratch, stream_region_traffic, MOVES)
+    assert sorted(once.collect()) == sorted(twice.collect())
+    assert sum(r["flight_count"] for r in twice.collect()) == 4

@@ -35,3 +35,11 @@ def test_csv_keeps_null_and_empty_apart(spark, scratch):
     export_csv(df, path)
     back = read_csv(spark, path, df.schema)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_catalog_lists_every_job():
+    from contrail.plans.catalog import jobs
+
+    names = set(jobs())
+    assert {"top_countries", "batch_ingest", "stream_ingest", "clean_refresh", "kmeans_train"} <= names
+    assert "stored_model" not in names

@@ -190,3 +190,76 @@ def active_flights(merged: DataFrame) -> DataFrame:
     valid = merged.where((F.col("data_quality_flag") == F.lit("VALID")) & F.col("time_position").isNotNull())
     latest = latest_per_aircraft(valid)
     return latest.where(F.col("on_ground") == F.lit(False)).select(*ACTIVE_FLIGHT_COLUMNS)
+
+
+# Transponder codes that signal an emergency, with their meaning.
+EMERGENCY_SQUAWKS = {"7500": "HIJACK", "7600": "RADIO_FAILURE", "7700": "EMERGENCY"}
+
+
+def emergency_squawks(airborne: DataFrame) -> DataFrame:
+    """Aircraft that set an emergency transponder code, one row per aircraft and code.
+
+    Columns: the code and its meaning, how many reports carried it, the first
+    and last position time with it, and the callsign and position of the
+    latest such report (ties broken as in ``latest_per_aircraft``).
+    """
+    codes = list(EMERGENCY_SQUAWKS)
+    meaning = None
+    for code, label in EMERGENCY_SQUAWKS.items():
+        cond = F.col("squawk") == F.lit(code)
+        meaning = F.when(cond, F.lit(label)) if meaning is None else meaning.when(cond, F.lit(label))
+    flagged = airborne.where(F.col("squawk").isin(codes))
+    latest = F.max(
+        F.struct(
+            F.col("time_position"),
+            F.col("ingestion_timestamp"),
+            F.col("last_contact"),
+            F.col("callsign"),
+            F.col("longitude"),
+            F.col("latitude"),
+        )
+    )
+    return (
+        flagged.groupBy("icao24", "squawk")
+        .agg(
+            F.count(F.lit(1)).alias("reports"),
+            F.min("time_position").alias("first_seen"),
+            F.max("time_position").alias("last_seen"),
+            latest.alias("_latest"),
+        )
+        .select(
+            "icao24",
+            "squawk",
+            meaning.alias("meaning"),
+            "reports",
+            "first_seen",
+            "last_seen",
+            F.col("_latest.callsign").alias("callsign"),
+            F.col("_latest.longitude").alias("longitude"),
+            F.col("_latest.latitude").alias("latitude"),
+        )
+    )
+
+
+# A report landing more than this many seconds after its last contact is late.
+LATE_AFTER_SECONDS = 3600
+
+
+def ingestion_lag(raw: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Feed freshness per ingestion source and UTC load day.
+
+    Lag is ``ingestion_timestamp - last_contact`` in seconds; rows without a
+    last contact count as reports but not in the lag figures.
+    """
+    lag = (F.unix_micros("ingestion_timestamp") - F.unix_micros("last_contact")) / F.lit(1_000_000)
+    load_day = F.date_from_unix_date(F.floor(F.unix_seconds("ingestion_timestamp") / F.lit(86400)).cast("int"))
+    return (
+        raw.withColumn("_lag", lag)
+        .groupBy("ingestion_source", load_day.alias("load_day"))
+        .agg(
+            F.count(F.lit(1)).alias("reports"),
+            F.count_if(F.col("_lag") > F.lit(late_after)).alias("late_reports"),
+            F.round(F.avg("_lag"), 1).alias("avg_lag_s"),
+            F.max("_lag").alias("max_lag_s"),
+        )
+    )

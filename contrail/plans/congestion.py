@@ -66,3 +66,13 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Repeated data in ``flights_raw``."""
     return analytics.duplicate_report(raw_reports(spark, root))
+
+
+def emergency_squawks(spark: SparkSession, root: str) -> DataFrame:
+    """Airborne aircraft that set an emergency transponder code."""
+    return analytics.emergency_squawks(airborne_valid(spark, root))
+
+
+def ingestion_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Feed freshness per ingestion source and load day."""
+    return analytics.ingestion_lag(raw_reports(spark, root))

@@ -74,3 +74,26 @@ totals AS (
   FROM keys)
 SELECT total_rows, identical_surplus, keyed_rows, distinct_keys, keyed_rows - distinct_keys AS key_surplus,
   conflicting_keys FROM totals"""
+
+EMERGENCY_SQUAWKS = f"""WITH {MERGED_CTE},
+flagged AS (SELECT * FROM airborne WHERE squawk IN ('7500', '7600', '7700')),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY icao24, squawk ORDER BY time_position DESC NULLS LAST,
+      ingestion_timestamp DESC NULLS LAST, last_contact DESC NULLS LAST, callsign DESC NULLS LAST,
+      longitude DESC NULLS LAST, latitude DESC NULLS LAST) AS rn,
+    count(*) OVER (PARTITION BY icao24, squawk) AS reports,
+    min(time_position) OVER (PARTITION BY icao24, squawk) AS first_seen,
+    max(time_position) OVER (PARTITION BY icao24, squawk) AS last_seen
+  FROM flagged)
+SELECT icao24, squawk,
+  CASE squawk WHEN '7500' THEN 'HIJACK' WHEN '7600' THEN 'RADIO_FAILURE' ELSE 'EMERGENCY' END AS meaning,
+  reports, first_seen, last_seen, callsign, longitude, latitude
+FROM ranked WHERE rn = 1"""
+
+INGESTION_LAG = """SELECT ingestion_source,
+  CAST(to_timestamp(floor(epoch(ingestion_timestamp) / 86400) * 86400) AT TIME ZONE 'UTC' AS DATE) AS load_day,
+  count(*) AS reports,
+  count(*) FILTER (WHERE (epoch_us(ingestion_timestamp) - epoch_us(last_contact)) / 1000000 > 3600) AS late_reports,
+  round(avg((epoch_us(ingestion_timestamp) - epoch_us(last_contact)) / 1000000), 1) AS avg_lag_s,
+  max((epoch_us(ingestion_timestamp) - epoch_us(last_contact)) / 1000000) AS max_lag_s
+FROM flights_raw GROUP BY 1, 2"""

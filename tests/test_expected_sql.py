@@ -23,6 +23,8 @@ PAIRS = {
     "active_flights": (congestion.active_flights, congestion_sql.ACTIVE_FLIGHTS),
     "quality_report": (congestion.quality_report, congestion_sql.QUALITY_REPORT),
     "duplicate_report": (congestion.duplicate_report, congestion_sql.DUPLICATE_REPORT),
+    "emergency_squawks": (congestion.emergency_squawks, congestion_sql.EMERGENCY_SQUAWKS),
+    "ingestion_lag": (congestion.ingestion_lag, congestion_sql.INGESTION_LAG),
     "kmeans_centroids": (anomaly.kmeans_centroids, anomaly_sql.KMEANS_CENTROIDS),
     "kmeans_predict": (anomaly.kmeans_predict, anomaly_sql.KMEANS_PREDICT),
     "top_anomalies": (anomaly.top_anomalies, anomaly_sql.TOP_ANOMALIES),
@@ -55,6 +57,8 @@ ODD = [
     "route_congestion",
     "active_flights",
     "duplicate_report",
+    "emergency_squawks",
+    "ingestion_lag",
     "kmeans_predict",
     "states_decode",
     "malformed_states",

@@ -105,3 +105,35 @@ def test_archive_round_trip(spark, scratch):
     appended = spark.read.parquet(run.tables.raw)
     # The load with a missing country is archived but not appended, and fails the backfill too.
     assert reloaded.exceptAll(appended).count() == 0 and appended.exceptAll(reloaded).count() == 0
+
+
+def test_landing_folders_feed_the_same_decoders(spark, scratch):
+    from contrail.sources.archive import read_archive as parse_archive
+    from contrail.sources.landing import read_archive_files, read_response_files, stream_response_files
+
+    folder = f"{scratch}/responses"
+    import os
+
+    os.makedirs(folder)
+    bodies = [{"time": 1, "states": [state(), state(icao="a00002")]}, {"time": 2, "states": []}]
+    for i, b in enumerate(bodies):
+        with open(f"{folder}/2025060{i}_000000.json", "w") as fh:
+            json.dump(b, fh, indent=2)
+    with open(f"{folder}/notes.txt", "w") as fh:
+        fh.write("not a response")
+    landed = read_response_files(spark, folder)
+    assert landed.count() == 2
+    scan = {r["feed_time"]: r["state_count"] for r in S.snapshot_scan(landed).collect()}
+    assert scan == {1: 2, 2: 0}
+
+    stream = stream_response_files(spark, folder)
+    q = stream.writeStream.format("parquet").option("path", f"{scratch}/streamed").option(
+        "checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/streamed").count() == 2
+
+    run = run_batch_ingest(spark, landed, BatchTables.under(f"{scratch}/run"), now=LANDED)
+    archive = read_archive_files(spark, f"{scratch}/run/batch")
+    assert archive.count() == 1
+    reloaded = backfill_rows(parse_archive(archive))
+    assert reloaded.exceptAll(spark.read.parquet(run.tables.raw)).count() == 0

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +64,25 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the workspace."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
     return f"{workspace(spark)}/contrail/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+# Number of state partitions for a new stream; defaults to the cluster's
+# default parallelism (its cores).  A stream keeps the count it started with
+# for as long as its checkpoint lives.
+STATE_PARTITIONS_CONF = "contrail.streaming.statePartitions"
+
+
+@contextmanager
+def stream_start(spark: SparkSession):
+    """Start a stream inside this block to size its state partitions.
+
+    A streaming query copies the session settings when it starts, so the
+    shuffle-partition count is set only while starting and then restored.
+    """
+    count = spark.conf.get(STATE_PARTITIONS_CONF, None) or str(spark.sparkContext.defaultParallelism)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", count)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

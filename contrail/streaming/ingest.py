@@ -24,6 +24,7 @@ from contrail.operators.dedup import KEY
 from contrail.schemas import RAW_COLUMNS, RAW_SCHEMA
 from contrail.sources import audit
 from contrail.sources import messages as M
+from contrail.session import stream_start
 from contrail.sources.tables import read_or_empty
 
 SUBSCRIBER_PIPELINE = "stream_subscriber"
@@ -100,13 +101,14 @@ def start_envelope_ingest(
     delay: str = DEFAULT_DEDUP_DELAY,
 ) -> StreamingQuery:
     """Start the envelope subscriber over a stream of feed messages."""
-    return (
+    writer = (
         deduplicated(messages, delay)
         .writeStream.foreachBatch(lambda df, bid: write_envelope_batch(df, bid, tables))
         .option("checkpointLocation", tables.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    with stream_start(messages.sparkSession):
+        return writer.start()
 
 
 def write_flat_batch(batch: DataFrame, batch_id: int, tables: StreamTables) -> None:
@@ -142,13 +144,14 @@ def start_flat_ingest(
     delay: str = DEFAULT_DEDUP_DELAY,
 ) -> StreamingQuery:
     """Start the flat-message loader over a stream of feed messages."""
-    return (
+    writer = (
         deduplicated(messages, delay)
         .writeStream.foreachBatch(lambda df, bid: write_flat_batch(df, bid, tables))
         .option("checkpointLocation", tables.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    with stream_start(messages.sparkSession):
+        return writer.start()
 
 
 def _earliest_per_key(rows: DataFrame) -> DataFrame:
@@ -225,13 +228,14 @@ def start_first_wins_ingest(
     delay: str = DEFAULT_DEDUP_DELAY,
 ) -> StreamingQuery:
     """Append streamed reports only when their key is new (first write wins)."""
-    return (
+    writer = (
         deduplicated(messages, delay)
         .writeStream.foreachBatch(lambda df, bid: write_first_wins_batch(spark, df, bid, appended, existing))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    with stream_start(spark):
+        return writer.start()
 
 
 def appended_rows(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY, stamp: Column | None = None) -> DataFrame:

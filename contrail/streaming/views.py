@@ -17,6 +17,7 @@ from contrail.functions.numeric import kmh
 from contrail.operators import anomaly
 from contrail.operators.analytics import APPROX_RSD
 from contrail.operators.cleaning import airborne_valid, clean_flights, validity_condition
+from contrail.session import stream_start
 from contrail.sources import messages as M
 from contrail.streaming.ingest import DEFAULT_DEDUP_DELAY, appended_rows, deduplicated
 
@@ -25,24 +26,26 @@ _TRIGGER = {"availableNow": True}
 
 def complete_to_table(view: DataFrame, result: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Run an aggregating view in complete mode, replacing ``result`` each batch."""
-    return (
+    writer = (
         view.writeStream.outputMode("complete")
         .foreachBatch(lambda df, _bid: df.write.mode("overwrite").parquet(result))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or _TRIGGER))
-        .start()
     )
+    with stream_start(view.sparkSession):
+        return writer.start()
 
 
 def append_to_table(stream: DataFrame, result: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append a stateless stream to a Parquet table (exactly once, by the file sink's log)."""
-    return (
+    """Append a stream to a Parquet table (exactly once, by the file sink's log)."""
+    writer = (
         stream.writeStream.format("parquet")
         .option("path", result)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or _TRIGGER))
-        .start()
     )
+    with stream_start(stream.sparkSession):
+        return writer.start()
 
 
 def stream_stats(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:

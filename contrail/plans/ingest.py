@@ -15,13 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.schemas import RAW_COLUMNS, RAW_SCHEMA
+from contrail.schemas import RAW_COLUMNS
 from contrail.session import configure, run_folder
 from contrail.sources import archive as A
 from contrail.sources import audit
 from contrail.sources import messages as M
 from contrail.sources import snapshots as S
-from contrail.sources.tables import append_raw, ensure_table, read_table
+from contrail.sources.tables import append_raw, read_table
 
 BATCH_PIPELINE = "batch_ingestion"
 
@@ -159,7 +159,6 @@ def raw_append(spark: SparkSession, root: str) -> DataFrame:
     loads = S.landed_loads(_snapshots(spark, root), audit.now_utc())
     loads.write.mode("errorifexists").parquet(tables.staging)
     staged = spark.read.parquet(tables.staging)
-    ensure_table(spark, tables.raw, RAW_SCHEMA)
     accepted = staged.where(F.col("violations") == 0)
     append_raw(spark, accepted.select(F.inline("records")).select(*RAW_COLUMNS), tables.raw)
     return staged.select(

@@ -17,7 +17,7 @@ from contrail.plans.anomaly import stored_model
 from contrail.plans.ingest import batch_ingest
 from contrail.schemas import ACTIVITY_LOG_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from contrail.session import configure, run_folder
-from contrail.sources.tables import read_or_empty, read_raw, table_path
+from contrail.sources.tables import read_or_empty, read_raw, table_exists, table_path
 from contrail.streaming import ingest as I
 from contrail.streaming import producers as P
 from contrail.streaming import views as V
@@ -90,11 +90,14 @@ def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     return I.read_batches(spark, appended, RAW_SCHEMA)
 
 
-def _complete(spark: SparkSession, view: DataFrame, job: str) -> DataFrame:
+def _complete(spark: SparkSession, make_view, source: DataFrame, job: str) -> DataFrame:
+    """Run a running view to completion; with no input at all, the view of an empty batch."""
     folder = run_folder(spark, job)
     result = f"{folder}/result"
-    _finish(V.complete_to_table(view, result, f"{folder}/_checkpoint"))
-    return read_or_empty(spark, result, view.schema)
+    _finish(V.complete_to_table(make_view(source), result, f"{folder}/_checkpoint"))
+    if table_exists(spark, result):
+        return spark.read.parquet(result)
+    return make_view(spark.createDataFrame([], source.schema))
 
 
 def _appended(spark: SparkSession, stream: DataFrame, job: str) -> DataFrame:
@@ -106,22 +109,22 @@ def _appended(spark: SparkSession, stream: DataFrame, job: str) -> DataFrame:
 
 def stream_stats(spark: SparkSession, root: str) -> DataFrame:
     """Running totals of the envelope stream."""
-    return _complete(spark, V.stream_stats(_messages(spark, root)), "stream_stats")
+    return _complete(spark, V.stream_stats, _messages(spark, root), "stream_stats")
 
 
 def stream_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Running hourly traffic of streamed airborne valid reports."""
-    return _complete(spark, V.stream_hourly_traffic(_messages(spark, root)), "stream_hourly_traffic")
+    return _complete(spark, V.stream_hourly_traffic, _messages(spark, root), "stream_hourly_traffic")
 
 
 def stream_region_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Running reports and aircraft per region of streamed airborne valid reports."""
-    return _complete(spark, V.stream_region_traffic(_messages(spark, root)), "stream_region_traffic")
+    return _complete(spark, V.stream_region_traffic, _messages(spark, root), "stream_region_traffic")
 
 
 def stream_latest_positions(spark: SparkSession, root: str) -> DataFrame:
     """Each streamed aircraft's latest position."""
-    return _complete(spark, V.stream_latest_positions(_messages(spark, root)), "stream_latest_positions")
+    return _complete(spark, V.stream_latest_positions, _messages(spark, root), "stream_latest_positions")
 
 
 def stream_anomaly_scoring(spark: SparkSession, root: str) -> DataFrame:

@@ -38,7 +38,13 @@ BROADCAST_KEYS_LIMIT = 2_000_000
 
 
 def deduplicated(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Each ``message_id`` once, however often it is delivered."""
+    """Each ``message_id`` once, however often it is delivered.
+
+    On a stream the dedup state is bounded by a watermark on publish time; on
+    a batch of messages it is a plain ``dropDuplicates``.
+    """
+    if not messages.isStreaming:
+        return messages.dropDuplicates(["message_id"])
     return messages.withWatermark("publish_time", delay).dropDuplicatesWithinWatermark(["message_id"])
 
 

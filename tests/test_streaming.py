@@ -116,3 +116,28 @@ def test_region_traffic_survives_restarts(spark, scratch):
     once = _one_pass(spark, scratch, stream_region_traffic, MOVES)
     assert sorted(once.collect()) == sorted(twice.collect())
     assert sum(r["flight_count"] for r in twice.collect()) == 4
+
+
+def test_views_equal_their_batch_form(spark, root):
+    from contrail.plans import streams
+    from contrail.streaming import views
+
+    messages = spark.read.parquet(f"{root}/feed_messages.parquet")
+    pairs = [
+        (streams.stream_stats, views.stream_stats),
+        (streams.stream_hourly_traffic, views.stream_hourly_traffic),
+        (streams.stream_region_traffic, views.stream_region_traffic),
+        (streams.stream_latest_positions, views.stream_latest_positions),
+    ]
+    for run, view in pairs:
+        streamed = run(spark, root)
+        batch = view(messages)
+        assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0, view.__name__
+
+
+def test_stream_totals_of_no_messages(spark, scratch):
+    from contrail.streaming import views
+
+    empty = spark.createDataFrame([], SCHEMA)
+    row = views.stream_stats(empty).collect()
+    assert [(r["messages_received"], r["records_written"], r["errors"]) for r in row] == [(0, 0, 0)]

@@ -141,3 +141,27 @@ def test_stream_totals_of_no_messages(spark, scratch):
     empty = spark.createDataFrame([], SCHEMA)
     row = views.stream_stats(empty).collect()
     assert [(r["messages_received"], r["records_written"], r["errors"]) for r in row] == [(0, 0, 0)]
+
+
+def test_batch_failed_midway_is_replayed_without_duplicates(spark, scratch, monkeypatch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    landing = f"{scratch}/landing"
+    tables = I.StreamTables.under(f"{scratch}/out")
+    land(spark, landing, "a", [("1", envelope(FLIGHT, FLIGHT)), ("2", envelope(FLIGHT)), ("3", "not json")])
+    original = I.write_envelope_batch
+
+    def crash_after_rows(batch, batch_id, tables):
+        classified = I.M.classify(batch)
+        rows = I.M.envelope_rows(classified, I.F.current_timestamp())
+        rows.select(*I.RAW_COLUMNS).write.mode("overwrite").parquet(I.batch_folder(tables.raw, batch_id))
+        raise RuntimeError("lost the executor after the rows were written")
+
+    monkeypatch.setattr(I, "write_envelope_batch", crash_after_rows)
+    with pytest.raises(StreamingQueryException):
+        _run(spark, landing, tables)
+    monkeypatch.setattr(I, "write_envelope_batch", original)
+    assert _run(spark, landing, tables).count() == 3
+    log = spark.read.parquet(tables.activity_log).collect()
+    assert sorted((r["status"], r["record_count"]) for r in log) == [("FAILED", 0), ("SUCCESS", 1), ("SUCCESS", 2)]

@@ -253,3 +253,20 @@ def appended_rows(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY, stamp:
     classified = M.classify(deduplicated(messages, delay))
     return M.envelope_rows(classified, stamp if stamp is not None else F.current_timestamp())
 
+
+
+def bounded_first_wins(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+    """Streamed report rows, each ``(icao24, time_position)`` key kept once, with bounded state.
+
+    The cheap form of first-write-wins: keys are remembered only within the
+    publish-time watermark of the message dedup (``delay``), repeats are
+    judged against the stream alone (not against an existing table), and
+    among repeats of one key within a micro-batch any one is kept.  Rows
+    with a null ``time_position`` bypass the dedup and are always kept, so a
+    missing time never collapses distinct reports.  Use
+    ``start_first_wins_ingest`` for the exact rule.
+    """
+    rows = appended_rows(messages, delay)
+    keyed = rows.where(F.col("time_position").isNotNull()).dropDuplicatesWithinWatermark(KEY)
+    unkeyed = rows.where(F.col("time_position").isNull())
+    return keyed.unionByName(unkeyed)

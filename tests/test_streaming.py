@@ -165,3 +165,18 @@ def test_batch_failed_midway_is_replayed_without_duplicates(spark, scratch, monk
     assert _run(spark, landing, tables).count() == 3
     log = spark.read.parquet(tables.activity_log).collect()
     assert sorted((r["status"], r["record_count"]) for r in log) == [("FAILED", 0), ("SUCCESS", 1), ("SUCCESS", 2)]
+
+
+def test_bounded_first_wins_keeps_each_key_once(spark, scratch):
+    from contrail.streaming.views import append_to_table
+
+    landing = f"{scratch}/landing"
+    land(spark, landing, "a", [
+        ("1", envelope(dict(FLIGHT, icao24="k1"), dict(FLIGHT, icao24="k3", time_position=None))),
+        ("2", envelope(dict(FLIGHT, icao24="k1"), dict(FLIGHT, icao24="k2"), dict(FLIGHT, icao24="k3", time_position=None))),
+    ])
+    land(spark, landing, "b", [("3", envelope(dict(FLIGHT, icao24="k2"), dict(FLIGHT, icao24="k4")))])
+    stream = I.bounded_first_wins(spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*"))
+    append_to_table(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    got = sorted(r["icao24"] for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == ["k1", "k2", "k3", "k3", "k4"]

@@ -77,8 +77,8 @@ def iso_timestamp(v: Column) -> Column:
     return F.try_to_timestamp(text(v))
 
 
-# ISO-8601 with microseconds and offset, as the producers write stamps.
-ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
+# ISO-8601 with microseconds, as the producers write stamps (always UTC).
+ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # Run stamp used in archive and response file names.
 NAME_STAMP_FORMAT = "yyyyMMdd_HHmmss"
 
@@ -87,5 +87,10 @@ JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
 def iso_text(ts: Column) -> Column:
-    """ISO-8601 text with microseconds; UTC when the session zone is UTC."""
-    return F.date_format(ts, ISO_FORMAT)
+    """ISO-8601 UTC text with microseconds and a ``+00:00`` offset, in any session zone.
+
+    ``date_format`` renders in the session zone, so the instant is first
+    shifted to show its UTC wall-clock time there.
+    """
+    utc_wall = F.to_utc_timestamp(ts, F.current_timezone())
+    return F.concat(F.date_format(utc_wall, ISO_FORMAT), F.lit("+00:00"))

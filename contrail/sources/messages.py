@@ -47,11 +47,14 @@ def envelope_encode(snapshots: DataFrame, now: dt.datetime | Column) -> DataFram
 
     ``flights`` lists the usable states in body order (possibly none).
     ``data`` is the message text; the ``attr_*`` columns are its attributes.
-    Requires a UTC session for the ISO stamp.
     """
     ts = now if isinstance(now, Column) else F.lit(now).cast("timestamp")
     parsed = parse_bodies(snapshots).where(F.coalesce(F.size("states") > 0, F.lit(False)))
-    flights = F.transform(decoded_records(F.col("states"), F.col("state_texts")), lambda r: F.struct(*_time_fields(r)))
+    parsed = parsed.withColumn(
+        "flights",
+        F.transform(decoded_records(F.col("states"), F.col("state_texts")), lambda r: F.struct(*_time_fields(r))),
+    )
+    flights = F.col("flights")
     metadata = F.struct(
         F.lit(ENVELOPE_SOURCE).alias("source"),
         F.lit(INGESTION_TYPE).alias("ingestion_type"),
@@ -59,7 +62,7 @@ def envelope_encode(snapshots: DataFrame, now: dt.datetime | Column) -> DataFram
         J.iso_text(ts).alias("ingestion_timestamp"),
         F.size(flights).cast("bigint").alias("flight_count"),
     )
-    msg = parsed.select("landed_file", metadata.alias("metadata"), flights.alias("flights"))
+    msg = parsed.select("landed_file", metadata.alias("metadata"), "flights")
     return msg.select(
         "landed_file",
         F.col("metadata.api_timestamp").alias("api_timestamp"),

@@ -75,3 +75,17 @@ def test_flat_round_trip(spark):
     cols = [c for c in direct.columns if c not in ("landed_file", "state_index")]
     assert rows.select(*cols).exceptAll(direct.select(*cols)).count() == 0
     assert rows.where(F.col("ingestion_source") != "streaming").count() == 0
+
+
+def test_iso_stamps_are_utc_in_any_session_zone(spark):
+    from contrail.functions.json import iso_text
+
+    instant = dt.datetime(2025, 6, 3, 10, 0, 0, 123456, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(instant,)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Europe/Berlin", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert df.select(iso_text(F.col("t"))).first()[0] == "2025-06-03T10:00:00.123456+00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -34,7 +34,8 @@ def newest_versions(cleaned: DataFrame) -> DataFrame:
 
 
 # Null-key rows never match; they are spread over this many join partitions
-# instead of all hashing to the one partition of the null key.
+# instead of all hashing to the one partition of the null key.  The spread
+# hashes only columns the merge reads anyway, so column pruning is kept.
 NULL_KEY_SPREAD = 64
 
 
@@ -56,7 +57,9 @@ def merge_refresh(cleaned: DataFrame, flag_column: str | None = None) -> DataFra
     """
     newest = newest_versions(cleaned).withColumn("_spread", F.lit(0))
     null_key = F.col("icao24").isNull() | F.col("time_position").isNull()
-    spread = F.when(null_key, F.pmod(F.xxhash64(*[F.col(c) for c in cleaned.columns]), F.lit(NULL_KEY_SPREAD))).otherwise(F.lit(0))
+    spread = F.when(
+        null_key, F.pmod(F.xxhash64(F.col("icao24"), F.col("ingestion_timestamp")), F.lit(NULL_KEY_SPREAD))
+    ).otherwise(F.lit(0))
     joined = cleaned.withColumn("_spread", spread).join(newest, on=KEY + ["_spread"], how="left")
     older = F.col("_newest.ingestion_timestamp").isNotNull() & (
         F.col("ingestion_timestamp") < F.col("_newest.ingestion_timestamp")

@@ -71,6 +71,9 @@ class AnomalyModel:
                     raise ValueError(f"model has two {what}s for {f}")
                 store[f] = float(value)
             centers.setdefault(int(r["centroid_id"]), {})[f] = float(r["center_value"])
+        for f, dev in stddevs.items():
+            if not (dev > 0 and math.isfinite(dev)):
+                raise ValueError(f"model deviation of {f} must be positive and finite, not {dev}")
         ids = tuple(sorted(centers))
         for cid in ids:
             missing = [f for f in features if f not in centers[cid]]
@@ -282,20 +285,22 @@ def train(
     """Fit k-means on the standardised features and return the model.
 
     The statistics come from ``feature_statistics`` (sample deviation).  The
-    standardised vectors are persisted while MLlib iterates, then released.
-    Clusters are numbered from 1 by ascending centre, velocity first.
+    three feature columns are persisted once, so the statistics pass and
+    MLlib's iterations reuse them instead of recomputing the input, and are
+    released afterwards.  Clusters are numbered from 1 by ascending centre,
+    velocity first.
     """
-    stats = {r["feature"]: (r["feature_mean"], r["feature_stddev"]) for r in feature_statistics(features).collect()}
-    means = tuple(float(stats[f][0]) for f in FEATURES)
-    stds = tuple(float(stats[f][1]) if stats[f][1] else 1.0 for f in FEATURES)
-    base = AnomalyModel(tuple(FEATURES), means, stds, (), ())
-    z = features.select(*[standardized(base, f).alias(f) for f in FEATURES])
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="z").transform(z).select("z")
-    vectors = vectors.persist()
+    raw = features.select(*FEATURES).persist()
     try:
+        stats = {r["feature"]: (r["feature_mean"], r["feature_stddev"]) for r in feature_statistics(raw).collect()}
+        means = tuple(float(stats[f][0]) for f in FEATURES)
+        stds = tuple(float(stats[f][1]) if stats[f][1] else 1.0 for f in FEATURES)
+        base = AnomalyModel(tuple(FEATURES), means, stds, (), ())
+        z = raw.select(*[standardized(base, f).alias(f) for f in FEATURES])
+        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="z").transform(z).select("z")
         fitted = KMeans(k=k, maxIter=max_iterations, seed=seed, featuresCol="z", initMode="k-means||").fit(vectors)
     finally:
-        vectors.unpersist()
+        raw.unpersist()
     centers = sorted(tuple(float(x) for x in c) for c in fitted.clusterCenters())
     return AnomalyModel(
         features=tuple(FEATURES),

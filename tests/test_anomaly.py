@@ -74,3 +74,10 @@ def test_training_recovers_planted_groups_and_ranks_the_outlier_first(spark):
 def test_centroids_in_original_units(spark):
     got = {(r["centroid_id"], r["feature"]): r["center_value"] for r in anomaly.centroids(FIXED.to_table(spark)).collect()}
     assert got[(1, "velocity")] == 72.0 and got[(3, "vertical_rate")] == 16.0 and got[(4, "vertical_rate")] == -8.0
+
+
+def test_model_with_zero_deviation_is_refused(spark):
+    rows = [dict(zip(["centroid_id", "feature", "center_value", "feature_mean", "feature_stddev"], r)) for r in FIXED.to_rows()]
+    rows[1]["feature_stddev"] = 0.0
+    with pytest.raises(ValueError):
+        anomaly.AnomalyModel.from_rows(rows)

@@ -78,6 +78,8 @@ def test_centroids_in_original_units(spark):
 
 def test_model_with_zero_deviation_is_refused(spark):
     rows = [dict(zip(["centroid_id", "feature", "center_value", "feature_mean", "feature_stddev"], r)) for r in FIXED.to_rows()]
-    rows[1]["feature_stddev"] = 0.0
-    with pytest.raises(ValueError):
+    for r in rows:
+        if r["feature"] == "baro_altitude":
+            r["feature_stddev"] = 0.0
+    with pytest.raises(ValueError, match="positive"):
         anomaly.AnomalyModel.from_rows(rows)

@@ -15,46 +15,71 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.schemas import RAW_COLUMNS
+from contrail.schemas import ACTIVITY_LOG_SCHEMA, RAW_COLUMNS
 from contrail.session import configure, run_folder
 from contrail.sources import archive as A
 from contrail.sources import audit
 from contrail.sources import messages as M
 from contrail.sources import snapshots as S
-from contrail.sources.tables import append_raw, read_table
+from contrail.sources.tables import append_raw, read_table, table_exists, to_raw_schema
 
 BATCH_PIPELINE = "batch_ingestion"
 
 
 @dataclass(frozen=True)
 class BatchTables:
-    """Where one batch run writes."""
+    """Where batch runs write.  Each table holds one ``run=<id>`` folder per run."""
 
     raw: str
     activity_log: str
-    archive_root: str
+    archive: str
     quarantine: str
     staging: str
+    ledger: str
 
     @classmethod
     def under(cls, folder: str) -> "BatchTables":
         return cls(
             raw=f"{folder}/flights_raw",
             activity_log=f"{folder}/activity_log",
-            archive_root=folder,
+            archive=f"{folder}/batch",
             quarantine=f"{folder}/quarantine_responses",
             staging=f"{folder}/staging_loads",
+            ledger=f"{folder}/loaded_responses",
         )
 
 
 @dataclass(frozen=True)
 class BatchRun:
     run_time: dt.datetime
+    run_id: str | None
+    loads: int
     tables: BatchTables
     archive_error: str | None
     log_error: str | None
 
 
+def pending_responses(spark: SparkSession, snapshots: DataFrame, ledger: str) -> DataFrame:
+    """Landed responses not yet recorded as loaded in the ledger."""
+    if not table_exists(spark, ledger):
+        return snapshots
+    return snapshots.join(spark.read.parquet(ledger).select("landed_file"), "landed_file", "left_anti")
+
+
+def run_id(pending: DataFrame) -> tuple[int, str]:
+    """Count and a stable id of a set of responses, from their file names alone.
+
+    The same set of pending files always gets the same id, so a rerun after a
+    failure rewrites that run's folders instead of adding to them.
+    """
+    r = pending.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("landed_file").cast("decimal(38,0)")).alias("h")
+    ).first()
+    n = int(r["n"])
+    digest = int(r["h"] or 0) % (1 << 64)
+    return n, f"{n}_{digest:016x}"
+
+
 def _load_status(staged: DataFrame) -> DataFrame:
     """Per load: ``status``, ``record_count`` (rows appended) and ``error_message``."""
     failed_json = ~F.col("body_is_json")
@@ -82,37 +107,52 @@ def run_batch_ingest(
     now: dt.datetime | None = None,
     archive: bool = True,
 ) -> BatchRun:
-    """Decode, archive, append and log every landed response as one load each.
+    """Decode, archive, append and log every pending landed response, one load each.
 
+    Responses already in the ledger are skipped.  The run's id comes from the
+    set of pending files, every sink overwrites its own ``run=<id>`` folder,
+    and the ledger is written last: a run that fails part-way is rerun with
+    the same id and replaces what it wrote, so each response loads once.
     ``now`` is the run's clock: the one ingestion timestamp of every row and
     the archive folder's name.  An archive failure is reported, not raised;
     a failed log write likewise.
     """
     configure(spark)
     now = now or audit.now_utc()
-    S.landed_loads(snapshots, now).write.mode("errorifexists").parquet(tables.staging)
-    staged = _load_status(spark.read.parquet(tables.staging))
+    pending = pending_responses(spark, snapshots, tables.ledger)
+    loads, rid = run_id(pending)
+    if loads == 0:
+        return BatchRun(now, None, 0, tables, None, None)
+
+    def part(table: str) -> str:
+        return f"{table}/run={rid}"
+
+    S.landed_loads(pending, now).write.mode("overwrite").parquet(part(tables.staging))
+    staged = _load_status(spark.read.parquet(part(tables.staging)))
 
     archive_error = None
     if archive:
         try:
-            A.write_archive(spark, staged, tables.archive_root, now.strftime("%Y%m%d_%H%M%S"))
+            A.write_archive(spark, staged, part(tables.archive), now.strftime("%Y%m%d_%H%M%S"))
         except Exception as exc:  # a failed archive write does not stop the load
             archive_error = str(exc)
             audit.log.warning("archive write failed: %s", exc)
 
-    accepted = staged.where(F.col("status") == F.lit(audit.SUCCESS)).select(F.inline("records")).select(*RAW_COLUMNS)
-    append_raw(spark, accepted, tables.raw)
+    accepted = staged.where(F.col("status") == F.lit(audit.SUCCESS)).select(F.inline("records"))
+    to_raw_schema(accepted).write.mode("overwrite").parquet(part(tables.raw))
 
     staged.where(~F.col("body_is_json")).select("landed_file", "landed_at", F.col("unparsed_body").alias("body")).write.mode(
-        "append"
-    ).parquet(tables.quarantine)
+        "overwrite"
+    ).parquet(part(tables.quarantine))
 
     log_rows = staged.select(
         *audit.log_columns(BATCH_PIPELINE, F.col("record_count"), F.col("status"), F.col("error_message"))
     )
-    log_error = audit.append_log(log_rows, tables.activity_log)
-    return BatchRun(now, tables, archive_error, log_error)
+    log_error = audit.append_log(log_rows, part(tables.activity_log), mode="overwrite")
+    staged.select("landed_file", F.lit(now).cast("timestamp").alias("loaded_at"), "status").write.mode(
+        "overwrite"
+    ).parquet(part(tables.ledger))
+    return BatchRun(now, rid, loads, tables, archive_error, log_error)
 
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -177,7 +217,7 @@ def batch_ingest(spark: SparkSession, root: str) -> DataFrame:
 def activity_log(spark: SparkSession, root: str) -> DataFrame:
     """Run the batch job; the activity log rows it wrote, one per load."""
     run = run_batch_ingest(spark, _snapshots(spark, root), BatchTables.under(run_folder(spark, "activity_log")))
-    return spark.read.parquet(run.tables.activity_log)
+    return spark.read.parquet(run.tables.activity_log).select(*ACTIVITY_LOG_SCHEMA.fieldNames())
 
 
 def archive_write(spark: SparkSession, root: str) -> DataFrame:
@@ -187,7 +227,7 @@ def archive_write(spark: SparkSession, root: str) -> DataFrame:
     loads = S.landed_loads(_snapshots(spark, root), now)
     staging = f"{folder}/staging_loads"
     loads.write.mode("errorifexists").parquet(staging)
-    return A.write_archive(spark, spark.read.parquet(staging), folder, now.strftime("%Y%m%d_%H%M%S"))
+    return A.write_archive(spark, spark.read.parquet(staging), f"{folder}/batch", now.strftime("%Y%m%d_%H%M%S"))
 
 
 def archive_backfill(spark: SparkSession, root: str) -> DataFrame:

@@ -43,14 +43,16 @@ def archive_texts(loads: DataFrame) -> DataFrame:
     )
 
 
-def write_archive(spark: SparkSession, loads: DataFrame, root: str, run_name: str) -> DataFrame:
-    """Write one archive file per load under ``root/batch/<run_name>/`` and list them.
+def write_archive(spark: SparkSession, loads: DataFrame, folder: str, run_name: str) -> DataFrame:
+    """Write one archive file per load under ``folder/<run_name>/`` and list them.
 
-    Returns ``landed_file``, ``path`` (the file written) and ``record_count``,
-    read back from the files themselves.
+    ``folder`` is replaced as a whole, so rewriting a run's archive leaves no
+    files of an earlier attempt.  Returns ``landed_file``, ``path`` (the file
+    written, whose folders carry ``run_name``) and ``record_count``, read back
+    from the files themselves.
     """
-    folder = f"{root.rstrip('/')}/{ARCHIVE_FOLDER}/{run_name}"
-    archive_texts(loads).write.mode("errorifexists").partitionBy("landed_file").text(folder)
+    texts = archive_texts(loads).withColumn("run_time", F.lit(run_name))
+    texts.write.mode("overwrite").partitionBy("run_time", "landed_file").text(folder)
     written = spark.read.text(folder)
     return written.select(
         "landed_file",

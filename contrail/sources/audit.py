@@ -44,10 +44,10 @@ def log_row(spark: SparkSession, pipeline: str, record_count: int, status: str,
     return spark.createDataFrame([(now_utc(), pipeline, int(record_count), status, error)], ACTIVITY_LOG_SCHEMA)
 
 
-def append_log(rows: DataFrame, path: str) -> str | None:
-    """Append log rows; returns None on success, else the error text (not raised)."""
+def append_log(rows: DataFrame, path: str, mode: str = "append") -> str | None:
+    """Write log rows (append by default); None on success, else the error text (not raised)."""
     try:
-        rows.select(*ACTIVITY_LOG_SCHEMA.fieldNames()).write.mode("append").parquet(path)
+        rows.select(*ACTIVITY_LOG_SCHEMA.fieldNames()).write.mode(mode).parquet(path)
     except Exception as exc:  # the audit must not fail the job it records
         log.warning("activity log rows could not be written to %s: %s", path, exc)
         return str(exc)

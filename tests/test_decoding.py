@@ -9,6 +9,7 @@ import json
 from pyspark.sql import functions as F
 
 from contrail.plans.ingest import BatchTables, run_batch_ingest
+from contrail.schemas import RAW_COLUMNS
 from contrail.sources import snapshots as S
 from contrail.sources.archive import backfill_rows, read_archive
 
@@ -86,7 +87,7 @@ def test_batch_job_logs_each_load(spark, scratch):
         [("SUCCESS", 2, True), ("WARNING", 0, True), ("WARNING", 0, True), ("WARNING", 0, True), ("WARNING", 0, True),
          ("FAILED", 0, False), ("FAILED", 0, False), ("SUCCESS", 2, True)]
     )
-    raw = spark.read.parquet(run.tables.raw)
+    raw = spark.read.parquet(run.tables.raw).select(*RAW_COLUMNS)
     assert raw.count() == 4
     assert raw.select(F.countDistinct("ingestion_timestamp")).first()[0] == 1
     assert raw.where(F.col("ingestion_source") != "batch").count() == 0
@@ -102,7 +103,7 @@ def test_archive_round_trip(spark, scratch):
     texts = archive.collect()
     assert len(texts) == 2 and all("20250603_120000" in r["path"] for r in texts)
     reloaded = backfill_rows(read_archive(archive))
-    appended = spark.read.parquet(run.tables.raw)
+    appended = spark.read.parquet(run.tables.raw).select(*RAW_COLUMNS)
     # The load with a missing country is archived but not appended, and fails the backfill too.
     assert reloaded.exceptAll(appended).count() == 0 and appended.exceptAll(reloaded).count() == 0
 
@@ -136,4 +137,33 @@ def test_landing_folders_feed_the_same_decoders(spark, scratch):
     archive = read_archive_files(spark, f"{scratch}/run/batch")
     assert archive.count() == 1
     reloaded = backfill_rows(parse_archive(archive))
-    assert reloaded.exceptAll(spark.read.parquet(run.tables.raw)).count() == 0
+    assert reloaded.exceptAll(spark.read.parquet(run.tables.raw).select(*RAW_COLUMNS)).count() == 0
+
+
+def test_batch_rerun_after_failure_loads_each_response_once(spark, scratch, monkeypatch):
+    import pytest
+
+    from contrail.plans import ingest
+    from contrail.sources import audit
+
+    tables = BatchTables.under(scratch)
+    bodies = [{"time": 1, "states": [state(), state(icao="a00002")]}, {"time": 2, "states": [state(icao="a00003")]}]
+    landed = snaps(spark, bodies)
+
+    def lost_before_logging(rows, path, mode="append"):
+        raise RuntimeError("job lost after the rows were written")  # made-up failure for the test
+
+    monkeypatch.setattr(audit, "append_log", lost_before_logging)
+    with pytest.raises(RuntimeError):
+        ingest.run_batch_ingest(spark, landed, tables, now=LANDED)
+    monkeypatch.undo()
+    first = run_batch_ingest(spark, landed, tables, now=LANDED)
+    assert first.loads == 2
+    assert spark.read.parquet(tables.raw).count() == 3
+    assert spark.read.parquet(tables.activity_log).count() == 2
+    # Nothing is pending any more; a new landing loads on its own.
+    again = run_batch_ingest(spark, landed, tables, now=LANDED)
+    assert again.loads == 0 and spark.read.parquet(tables.raw).count() == 3
+    more = snaps(spark, bodies + [{"time": 3, "states": [state(icao="a00004")]}])
+    third = run_batch_ingest(spark, more, tables, now=LANDED)
+    assert third.loads == 1 and spark.read.parquet(tables.raw).count() == 4

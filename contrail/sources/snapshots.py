@@ -57,8 +57,10 @@ def parse_bodies(snapshots: DataFrame) -> DataFrame:
     """Add the parsed body and its parts to each snapshot row.
 
     Columns added: ``doc`` (variant, null when the body is not JSON),
-    ``is_corrupt`` (not a JSON object), ``feed_time`` and ``states``
-    (``array<variant>``, null unless ``states`` is an array).
+    ``is_corrupt`` (not a JSON object), ``feed_time``, ``states``
+    (``array<variant>``, null unless ``states`` is an array) and
+    ``state_texts`` (the same states as JSON texts, for exact numbers; null
+    when the body does not parse as an array of arrays).
     """
     doc = J.parse("body")
     return (

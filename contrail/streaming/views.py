@@ -5,6 +5,10 @@ restarts) and, in complete mode, rewrite a small result table each
 micro-batch.  Their state is small: one row per hour, region or aircraft,
 plus the message-id dedup window.  Exact distinct counts are not supported
 on streams; the region view counts aircraft with a HyperLogLog++ sketch.
+
+Every view is a plain function of a message DataFrame: given a batch of
+messages it returns what the stream returns when run to completion over
+them, which is how the views are tested.
 """
 
 from __future__ import annotations

@@ -180,3 +180,27 @@ def test_bounded_first_wins_keeps_each_key_once(spark, scratch):
     append_to_table(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     got = sorted(r["icao24"] for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == ["k1", "k2", "k3", "k3", "k4"]
+
+
+def test_publisher_restart_neither_skips_nor_repeats(spark, scratch):
+    from contrail.streaming.producers import envelope_messages
+    from contrail.streaming.views import append_to_table
+    from tests.test_decoding import snaps, state
+
+    landing = f"{scratch}/responses"
+    schema = "landed_file string, landed_at timestamp, body string"
+
+    def land_responses(name, bodies):
+        snaps(spark, bodies).coalesce(1).write.mode("overwrite").parquet(f"{landing}/{name}")
+
+    def publish():
+        stream = spark.readStream.schema(schema).parquet(f"{landing}/*")
+        append_to_table(envelope_messages(stream), f"{scratch}/topic", f"{scratch}/ck").awaitTermination()
+        return spark.read.parquet(f"{scratch}/topic")
+
+    land_responses("a", [{"time": 1, "states": [state()]}, {"time": 2, "states": []}])
+    assert publish().count() == 1
+    land_responses("b", [{"time": 3, "states": [state(), state(length=4)]}])
+    topic = publish()
+    assert sorted((r["api_timestamp"], r["flight_count"]) for r in topic.collect()) == [(1, 1), (3, 1)]
+    assert publish().count() == 2

@@ -263,3 +263,24 @@ def ingestion_lag(raw: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataF
             F.max("_lag").alias("max_lag_s"),
         )
     )
+
+
+# Heat-map cell size in degrees of latitude and longitude.
+GRID_DEGREES = 1
+
+
+def traffic_grid(airborne: DataFrame, degrees: int = GRID_DEGREES) -> DataFrame:
+    """Reports and distinct aircraft per latitude/longitude cell and UTC hour.
+
+    A cell is named by its south-west corner, ``floor(value / degrees) * degrees``.
+    Rows without an hour are left out.  The distinct count pre-aggregates on
+    (cell, hour, aircraft), so a crowded cell is reduced before its shuffle.
+    """
+    def cell(c: str) -> Column:
+        return (F.floor(F.col(c) / F.lit(degrees)) * F.lit(degrees)).cast("bigint")
+
+    return (
+        airborne.where(F.col("hour_of_day").isNotNull())
+        .groupBy(cell("latitude").alias("lat_cell"), cell("longitude").alias("lon_cell"), "hour_of_day")
+        .agg(F.count(F.lit(1)).alias("flight_count"), F.count_distinct("icao24").alias("unique_aircraft"))
+    )

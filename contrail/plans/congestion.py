@@ -76,3 +76,8 @@ def emergency_squawks(spark: SparkSession, root: str) -> DataFrame:
 def ingestion_lag(spark: SparkSession, root: str) -> DataFrame:
     """Feed freshness per ingestion source and load day."""
     return analytics.ingestion_lag(raw_reports(spark, root))
+
+
+def traffic_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Reports and aircraft per one-degree cell and UTC hour (a heat map)."""
+    return analytics.traffic_grid(airborne_valid(spark, root))

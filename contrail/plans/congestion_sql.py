@@ -97,3 +97,8 @@ INGESTION_LAG = """SELECT ingestion_source,
   round(avg((epoch_us(ingestion_timestamp) - epoch_us(last_contact)) / 1000000), 1) AS avg_lag_s,
   max((epoch_us(ingestion_timestamp) - epoch_us(last_contact)) / 1000000) AS max_lag_s
 FROM flights_raw GROUP BY 1, 2"""
+
+TRAFFIC_GRID = f"""WITH {MERGED_CTE}
+SELECT CAST(floor(latitude) AS BIGINT) AS lat_cell, CAST(floor(longitude) AS BIGINT) AS lon_cell, hour_of_day,
+  count(*) AS flight_count, count(DISTINCT icao24) AS unique_aircraft
+FROM airborne WHERE hour_of_day IS NOT NULL GROUP BY 1, 2, 3"""

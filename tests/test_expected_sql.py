@@ -25,6 +25,7 @@ PAIRS = {
     "duplicate_report": (congestion.duplicate_report, congestion_sql.DUPLICATE_REPORT),
     "emergency_squawks": (congestion.emergency_squawks, congestion_sql.EMERGENCY_SQUAWKS),
     "ingestion_lag": (congestion.ingestion_lag, congestion_sql.INGESTION_LAG),
+    "traffic_grid": (congestion.traffic_grid, congestion_sql.TRAFFIC_GRID),
     "kmeans_centroids": (anomaly.kmeans_centroids, anomaly_sql.KMEANS_CENTROIDS),
     "kmeans_predict": (anomaly.kmeans_predict, anomaly_sql.KMEANS_PREDICT),
     "top_anomalies": (anomaly.top_anomalies, anomaly_sql.TOP_ANOMALIES),

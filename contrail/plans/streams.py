@@ -17,7 +17,7 @@ from contrail.plans.anomaly import stored_model
 from contrail.plans.ingest import batch_ingest
 from contrail.schemas import ACTIVITY_LOG_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from contrail.session import configure, run_folder
-from contrail.sources.tables import read_or_empty, read_raw, table_exists, table_path
+from contrail.sources.tables import current_version, read_current, read_or_empty, read_raw, table_path
 from contrail.streaming import ingest as I
 from contrail.streaming import producers as P
 from contrail.streaming import views as V
@@ -95,8 +95,8 @@ def _complete(spark: SparkSession, make_view, source: DataFrame, job: str) -> Da
     folder = run_folder(spark, job)
     result = f"{folder}/result"
     _finish(V.complete_to_table(make_view(source), result, f"{folder}/_checkpoint"))
-    if table_exists(spark, result):
-        return spark.read.parquet(result)
+    if current_version(spark, result) is not None:
+        return read_current(spark, result)
     return make_view(spark.createDataFrame([], source.schema))
 
 

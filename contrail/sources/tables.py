@@ -76,16 +76,19 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 VERSION_PREFIX = "v_"
 
 
-def replace_table(df: DataFrame, table_root: str, version: str) -> str:
+def replace_table(df: DataFrame, table_root: str, version: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as a new version of the table at ``table_root``; returns its folder.
 
     Versions are sibling folders; a version counts once its write commits
     (Spark's ``_SUCCESS`` marker).  Readers of ``read_current`` keep seeing
     the previous version until then, so a failed run leaves the table
     readable and whole, and no write ever touches a folder being read.
+    ``mode="overwrite"`` lets a replay rewrite its own version (readers fall
+    back to the previous version while it is rewritten).  Versions compare
+    as text, so name them to sort in time order.
     """
     folder = f"{table_root.rstrip('/')}/{VERSION_PREFIX}{version}"
-    df.write.mode("errorifexists").parquet(folder)
+    df.write.mode(mode).parquet(folder)
     return folder
 
 

@@ -22,6 +22,7 @@ from contrail.operators import anomaly
 from contrail.operators.analytics import APPROX_RSD
 from contrail.operators.cleaning import airborne_valid, clean_flights, validity_condition
 from contrail.session import stream_start
+from contrail.sources.tables import replace_table
 from contrail.sources import messages as M
 from contrail.streaming.ingest import DEFAULT_DEDUP_DELAY, appended_rows, deduplicated
 
@@ -29,10 +30,16 @@ _TRIGGER = {"availableNow": True}
 
 
 def complete_to_table(view: DataFrame, result: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Run an aggregating view in complete mode, replacing ``result`` each batch."""
+    """Run an aggregating view in complete mode, publishing each batch's result.
+
+    Each micro-batch writes a new version of the versioned table ``result``
+    (named by batch id), so readers of ``read_current`` always see a whole
+    result while the next one is written; a replayed batch rewrites its own
+    version.
+    """
     writer = (
         view.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, _bid: df.write.mode("overwrite").parquet(result))
+        .foreachBatch(lambda df, bid: replace_table(df, result, f"{bid:012d}", mode="overwrite"))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or _TRIGGER))
     )

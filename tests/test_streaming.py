@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 from contrail.schemas import RAW_SCHEMA
+from contrail.sources.tables import read_current
 from contrail.streaming import ingest as I
 from contrail.streaming.sources import landed_stream
 from tests.test_messages import FLIGHT
@@ -75,7 +76,7 @@ def _view_twice(spark, scratch, make_view, files):
         land(spark, landing, name, items)
         view = make_view(spark.readStream.schema(SCHEMA).parquet(f"{landing}/*"))
         complete_to_table(view, f"{scratch}/result", f"{scratch}/ck").awaitTermination()
-    return spark.read.parquet(f"{scratch}/result")
+    return read_current(spark, f"{scratch}/result")
 
 
 def _one_pass(spark, scratch, make_view, files):
@@ -86,7 +87,7 @@ def _one_pass(spark, scratch, make_view, files):
         land(spark, landing, name, items)
     view = make_view(spark.readStream.schema(SCHEMA).parquet(f"{landing}/*"))
     complete_to_table(view, f"{scratch}/result_once", f"{scratch}/ck_once").awaitTermination()
-    return spark.read.parquet(f"{scratch}/result_once")
+    return read_current(spark, f"{scratch}/result_once")
 
 
 MOVES = [

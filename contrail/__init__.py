@@ -9,12 +9,16 @@ Layout:
 * ``functions``  Column builders (categories, regions, JSON typing, rounding).
 * ``operators``  ``DataFrame -> DataFrame`` transforms: cleaning, the merge,
   deduplication, congestion analytics and anomaly scoring.
-* ``sources``    Decoding of landed responses, messages and archives, and the
-  table sinks (raw append, cleaned replace, activity log, CSV export).
+* ``sources``    Decoding of landed responses, messages and archives (as
+  tables or as raw landing folders), and the table sinks (raw append,
+  versioned replace, activity log, CSV export).
 * ``plans``      Jobs that read the landed tables under a root folder and run
   one complete piece of work, batch or report.
 * ``streaming``  Structured Streaming jobs over landed message and response
   folders.
+
+``python -m contrail list`` shows every job; ``python -m contrail run NAME
+--root FOLDER`` runs one.
 """
 
 __all__ = ["schemas"]

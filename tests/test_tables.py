@@ -43,3 +43,11 @@ def test_catalog_lists_every_job():
     names = set(jobs())
     assert {"top_countries", "batch_ingest", "stream_ingest", "clean_refresh", "kmeans_train"} <= names
     assert "stored_model" not in names
+
+
+def test_command_line_lists_jobs(capsys):
+    from contrail.__main__ import main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "top_countries" in listed and "stream_ingest" in listed

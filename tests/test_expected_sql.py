@@ -66,6 +66,12 @@ ODD = [
     "archive_backfill",
     "stream_failures",
     "stream_latest_positions",
+    "snapshot_scan",
+    "raw_append",
+    "flat_decode",
+    "stream_stats",
+    "traffic_grid",
+    "quality_report",
 ]
 
 

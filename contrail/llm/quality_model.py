@@ -134,7 +134,6 @@ def train(docs: DataFrame, votes: VoteModel, total: int, documents: int = TRAINI
         error = weight * (1 / (1 + np.exp(-(known @ weights[:-1] + weights[-1]))) - good)
         speed = 0.9 * speed - RATE * np.append(known.T @ error + DECAY * weights[:-1], error.sum()).astype(np.float32)
         weights += speed
-    weights[-1] += np.log(share / (1 - share))  # documents are good as often as they were
     return weights
 
 

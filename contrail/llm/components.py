@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from contrail.llm.tables import saved
 
 
-def _smallest(links: DataFrame) -> DataFrame:
+def _smallest(links: DataFrame, rows: int) -> DataFrame:
     """Each ``a`` with its smallest neighbour, counting itself."""
-    return saved(links.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "smallest")
+    return saved(links.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "smallest", rows)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,9 +25,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     outgrows the links, and a hub's links are only aggregated and joined, so
     no task needs all of them.
     """
+    rows = links.count()
     links = saved(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
         "links",
+        rows,
     )
     before = None
     while True:
@@ -38,9 +40,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         before = state
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = both.join(_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = saved(large.distinct(), "links")
-        least = _smallest(large)
+        large = both.join(_smallest(both, rows), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = saved(large.distinct(), "links", rows)
+        least = _smallest(large, rows)
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         small = small.union(least.select("a", F.col("least").alias("b"))).where("a <> b")
-        links = saved(small.distinct(), "links")
+        links = saved(small.distinct(), "links", rows)

@@ -29,6 +29,7 @@ from contrail.llm.tables import saved, text_identity
 WIDTH = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5  # a pair at similarity 0.8 shares a band with probability 0.9999
+PAIRS_PER_TASK = 2000
 LEADERS = 16  # leaders of each unfinished bucket in the second pass; every later pass takes twice as many
 
 
@@ -64,8 +65,12 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
 
     Each set is its sorted distinct values and their weights.
     """
-    common, at_a, at_b = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    if not len(common):
+    if not len(a[0]) or not len(b[0]):
+        return 0.0
+    at_b = np.minimum(np.searchsorted(b[0], a[0]), len(b[0]) - 1)
+    at_a = np.flatnonzero(b[0][at_b] == a[0])
+    at_b = at_b[at_a]
+    if not len(at_a):
         return 0.0
     wa, wb = a[1][at_a].astype(float), b[1][at_b].astype(float)
     only_a, only_b = a[1].sum() - wa.sum(), b[1].sum() - wb.sum()
@@ -78,8 +83,24 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
     return float((1 / (from_a / wa + from_b / wb)).sum())
 
 
-def _weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return tx.counted(*tx.shingles(*tx.word_hashes(texts), WIDTH))
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct shingles in order, as 32-bit fingerprints, and their weights."""
+    for batch in batches:
+        for start, stop in tx.slices(batch.column("text")):
+            part = batch.slice(start, stop - start)
+            value, owner = tx.shingles(*tx.word_hashes(part.column("text")), WIDTH)
+            value, owner, weight = tx.counted(value >> np.uint64(32), owner)
+            at = np.searchsorted(owner, np.arange(len(part) + 1))
+            value, weight = value.astype(np.uint32), weight.astype(np.uint32)
+            spans = list(zip(at[:-1], at[1:], strict=True))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("node"),
+                    pa.array([value[i:j].tobytes() for i, j in spans], pa.binary()),
+                    pa.array([weight[i:j].tobytes() for i, j in spans], pa.binary()),
+                ],
+                ["node", "shingles", "weights"],
+            )
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,16 +129,14 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sets(batch: pa.RecordBatch, side: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for shingles, weights in zip(batch.column(f"shingles_{side}"), batch.column(f"weights_{side}"), strict=True):
+            yield np.frombuffer(shingles.as_buffer(), np.uint32), np.frombuffer(weights.as_buffer(), np.uint32)
+
     for batch in batches:
-        for start, stop in tx.slices(batch.column("text_a")):
-            part = batch.slice(start, stop - start)
-            sides = []
-            for name in ("text_a", "text_b"):
-                value, owner, weight = _weighted_shingles(part.column(name))
-                at = np.searchsorted(owner, np.arange(len(part) + 1))
-                sides.append([(value[i:j], weight[i:j]) for i, j in zip(at[:-1], at[1:], strict=True)])
-            alike = [probability_jaccard(a, b) >= SIMILARITY - 1e-9 for a, b in zip(*sides, strict=True)]
-            yield part.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+        pairs = zip(sets(batch, "a"), sets(batch, "b"), strict=True)
+        alike = [probability_jaccard(a, b) >= SIMILARITY - 1e-9 for a, b in pairs]
+        yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -151,20 +170,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("words_key", "first.doc_id", "first.text_hash", "bands", "rows")
         .withColumn("node", F.monotonically_increasing_id()),
         "nodes",
+        2 * rows.count(),
     )
+    count = nodes.count()
     grouped = _link(docs, nodes)
     classes = nodes.join(grouped, "node", "left").select(
         "words_key", "doc_id", "text_hash", "rows", F.coalesce("component", "node").alias("component")
     )
-    classes = saved(classes, "classes")
+    classes = saved(classes, "classes", count)
     named = saved(
         classes.groupBy("component").agg(
             F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first"),
             F.sum("rows").alias("class_size"),
         ),
         "named",
+        count,
     )
-    members = saved(classes.select("words_key", "component").join(named, "component").drop("component"), "members")
+    members = saved(classes.select("words_key", "component").join(named, "component").drop("component"), "members", count)
     return rows.drop("bands").join(members, "words_key", "left").select(
         "doc_id",
         "text_hash",
@@ -180,35 +202,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def _link(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Component of every node that is a near copy of another: ``node``, ``component``."""
     members = nodes.select("node", F.explode("bands").alias("band"))
-    shared = saved(members.groupBy("band").agg(F.count("*").alias("held")).where("held > 1").select("band"), "buckets")
-    members = saved(members.join(shared, "band"), "candidates")
-    texts = _texts(docs, nodes, members.select("node").distinct())
+    shared = saved(members.groupBy("band").agg(F.count("*").alias("held")).where("held > 1").select("band"), "buckets", BANDS * nodes.count())
+    members = saved(members.join(shared, "band"), "candidates", BANDS * nodes.count())
+    count = members.count()
+    sets = _weighted_sets(docs, nodes, members.select("node").distinct())
     grouped, compared, wanted = None, None, LEADERS
     members = members.withColumn("component", F.col("node"))
     leaders = members.groupBy("band").agg(F.min("node").alias("leader")).withColumn("led", F.col("leader"))
-    leaders = saved(leaders, "leaders")
+    leaders = saved(leaders, "leaders", count)
     while True:
         pairs = members.join(leaders, "band").where("component <> led").select(
             F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")
         ).distinct()
-        pairs = saved(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        pairs = saved(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs", count)
         compared = pairs if compared is None else compared.union(pairs)
-        alike = saved(
-            pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b")
-            .mapInArrow(_verify, "a long, b long"),
-            "alike",
+        verified = (
+            pairs.join(sets.toDF("a", "shingles_a", "weights_a"), "a")
+            .join(sets.toDF("b", "shingles_b", "weights_b"), "b")
+            .coalesce(1 + pairs.count() // PAIRS_PER_TASK)
+            .mapInArrow(_verify, "a long, b long")
         )
+        alike = saved(verified, "alike")
         if grouped is None or not alike.isEmpty():
             known = alike if grouped is None else alike.union(grouped.toDF("a", "b"))
-            grouped = saved(connected_components(known), "components")
+            grouped = saved(connected_components(known), "components", count)
         # A leader has met its whole bucket; what is left are pairs of other members in different classes.
         members = members.select("band", "node").join(
             leaders.select("band", F.col("leader").alias("node")), ["band", "node"], "left_anti"
         )
         members = members.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        members = saved(members.select("band", "node", "component"), "candidates")
+        members = saved(members.select("band", "node", "component"), "candidates", count)
         open_buckets = (
             members.groupBy("band", "component")
             .agg(F.count("*").alias("held"))
@@ -217,25 +240,27 @@ def _link(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             .where("held > largest.held")
             .select("band", F.col("largest.component").alias("largest"), (F.col("held") - F.col("largest.held")).alias("others"))
         )
-        open_buckets = saved(open_buckets, "buckets")
+        open_buckets = saved(open_buckets, "buckets", count)
         if open_buckets.isEmpty():
             return grouped
-        members = saved(members.join(open_buckets, "band"), "candidates")
+        members = saved(members.join(open_buckets, "band"), "candidates", count)
+        count = members.count()
         chance = F.pmod(F.xxhash64("node", F.lit(wanted)), F.lit(1 << 30)) / F.lit(1 << 30)
         leaders = members.where((F.col("component") != F.col("largest")) & (chance < F.lit(wanted) / F.col("others")))
-        leaders = saved(leaders.select("band", F.col("node").alias("leader"), F.col("component").alias("led")), "leaders")
+        leaders = saved(leaders.select("band", F.col("node").alias("leader"), F.col("component").alias("led")), "leaders", count)
         members = members.select("band", "node", "component")
         wanted *= 2
 
 
-def _texts(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One whole text for each wanted node: ``node``, ``text``."""
-    places = saved(nodes.join(wanted, "node").select("node", "doc_id", "text_hash"), "places")
+def _weighted_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The weighted shingles of each wanted node's whole text: ``node``, ``shingles``, ``weights``."""
+    places = saved(nodes.join(wanted, "node").select("node", "doc_id", "text_hash"), "places", nodes.count())
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_identity().alias("text_hash"), "text")
     same = rows["doc_id"].eqNullSafe(places["doc_id"]) & (rows["text_hash"] == places["text_hash"])
-    found = saved(rows.join(places.hint("shuffle_hash"), same).select("node", "text"), "texts")
+    found = rows.join(places.hint("shuffle_hash"), same).select("node", "text")
+    found = saved(found.mapInArrow(_pack, "node long, shingles binary, weights binary"), "sets")
     if found.count() > places.count():  # the landed table repeats rows
-        found = saved(found.dropDuplicates(["node"]), "texts")
+        found = saved(found.dropDuplicates(["node"]), "sets")
     return found
 
 

@@ -19,10 +19,20 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{workspace(spark)}/llm/{name}-{uuid.uuid4().hex}"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to the shared folder and read it back."""
+# Rows of a small table that go to one task and one file.
+ROWS_PER_FILE = 50_000
+
+
+def saved(df: DataFrame, name: str, rows: int | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder and read it back.
+
+    ``rows`` is about how many rows it has, where known: a small table then
+    takes few tasks and files, whatever the number of shuffle partitions.
+    """
     spark = df.sparkSession
     path = new_folder(spark, name)
+    if rows is not None:
+        df = df.coalesce(1 + rows // ROWS_PER_FILE)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

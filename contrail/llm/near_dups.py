@@ -192,9 +192,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "text_hash",
         F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
-        F.coalesce(
-            F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash")),
-            F.lit(True),
+        (
+            F.col("first").isNull()
+            | (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash")))
         ).alias("kept"),
     )
 

@@ -16,9 +16,16 @@ _NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def parse(text: Column | str) -> Column:
-    """Parse JSON text to a variant; invalid or empty text gives null."""
+    """Parse JSON text to a variant; invalid or empty text gives null.
+
+    The parser stops after the first complete value.  To refuse text after it,
+    the value must also be the one element of an array and the one field of an
+    object: no text can close both early.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(t)
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    held = F.try_parse_json(F.when(alone, F.concat(F.lit('{"v":'), t, F.lit("}"))))
+    return F.try_variant_get(held, "$.v", "variant")
 
 
 def kind(v: Column) -> Column:

@@ -26,8 +26,6 @@ from contrail.schemas import FEATURES, MODEL_SCHEMA
 
 DEFAULT_K = 5
 MAX_ITERATIONS = 20
-# A stored model larger than this many rows is not a model this scorer inlines.
-MAX_MODEL_ROWS = 10_000
 TOP_ANOMALIES_LIMIT = 50
 SPEED_BIN_MS = 25
 ALTITUDE_BIN_M = 1000
@@ -91,13 +89,9 @@ class AnomalyModel:
     def from_table(cls, model: DataFrame) -> "AnomalyModel":
         """Load a model stored as rows of ``MODEL_SCHEMA`` (copies collapse).
 
-        The model is model-sized; reading more than ``MAX_MODEL_ROWS`` rows is
-        refused rather than pulled to the driver.
+        A model has one row per cluster and feature.
         """
-        rows = model.select(*MODEL_SCHEMA.fieldNames()).distinct().limit(MAX_MODEL_ROWS + 1).collect()
-        if len(rows) > MAX_MODEL_ROWS:
-            raise ValueError("anomaly model table is too large to be a model")
-        return cls.from_rows(rows)
+        return cls.from_rows(model.select(*MODEL_SCHEMA.fieldNames()).distinct().collect())
 
     def to_rows(self) -> list[tuple]:
         return [

@@ -28,14 +28,16 @@ REFRESHED = ["callsign", "velocity", "baro_altitude", "ingestion_timestamp"]
 
 
 def newest_versions(cleaned: DataFrame) -> DataFrame:
-    """One row per non-null key: the key and its newest version's fields."""
+    """One row per non-null key: the key, its newest version's fields and its oldest stamp."""
     keyed = cleaned.where(F.col("icao24").isNotNull() & F.col("time_position").isNotNull())
-    return keyed.groupBy(*KEY).agg(F.max(F.struct(*NEWEST_ORDER)).alias("_newest"))
+    return keyed.groupBy(*KEY).agg(
+        F.max(F.struct(*NEWEST_ORDER)).alias("_newest"), F.min("ingestion_timestamp").alias("_oldest")
+    )
 
 
 # Null-key rows never match; they are spread over this many join partitions
 # instead of all hashing to the one partition of the null key.  The spread
-# hashes only columns the merge reads anyway, so column pruning is kept.
+# hashes a column that differs within a load and that the merge reads anyway.
 NULL_KEY_SPREAD = 64
 
 
@@ -47,20 +49,23 @@ def merge_refresh(cleaned: DataFrame, flag_column: str | None = None) -> DataFra
     other column, derived ones included, keeps its value.  Rows with a null
     key never match.  Idempotent; the row count is unchanged.
 
-    Plan: a partial-then-final aggregate builds the newest versions (one row
-    per key), and a left join on the key brings them back.  The aggregate side
-    has one row per key, so it grows with the data and is never broadcast;
-    adaptive execution splits a hot key's join partition.
+    Plan: a partial-then-final aggregate builds the newest versions, keeps the
+    keys whose versions differ in stamp, and a left join brings them back.  The
+    join has a further key, ``_spread``, that the aggregate does not have: both
+    sides are then shuffled for the join itself, which lets adaptive execution
+    split a hot key's partition.  It is 0 for every key with a match, in a form
+    that the optimizer cannot replace by a constant and so drop.
 
     ``flag_column``, when given, names an extra boolean column that is true
     on the rows the merge changed.
     """
-    newest = newest_versions(cleaned).withColumn("_spread", F.lit(0))
+    always_zero = F.pmod(F.xxhash64("icao24"), F.lit(1))
+    newest = newest_versions(cleaned).where("_oldest < _newest.ingestion_timestamp").withColumn("_spread", always_zero)
     null_key = F.col("icao24").isNull() | F.col("time_position").isNull()
     spread = F.when(
-        null_key, F.pmod(F.xxhash64(F.col("icao24"), F.col("ingestion_timestamp")), F.lit(NULL_KEY_SPREAD))
-    ).otherwise(F.lit(0))
-    joined = cleaned.withColumn("_spread", spread).join(newest, on=KEY + ["_spread"], how="left")
+        null_key, F.pmod(F.xxhash64("icao24", "callsign", "velocity"), F.lit(NULL_KEY_SPREAD))
+    ).otherwise(always_zero)
+    joined = cleaned.withColumn("_spread", spread).join(newest.drop("_oldest"), on=KEY + ["_spread"], how="left")
     older = F.col("_newest.ingestion_timestamp").isNotNull() & (
         F.col("ingestion_timestamp") < F.col("_newest.ingestion_timestamp")
     )
@@ -97,7 +102,7 @@ def refreshed_count(cleaned: DataFrame) -> DataFrame:
     """One row, ``updated``: how many rows ``merge_refresh`` changes."""
     newest = newest_versions(cleaned)
     return (
-        cleaned.join(newest, on=KEY, how="inner")
+        cleaned.join(newest.drop("_oldest"), on=KEY, how="inner")
         .where(F.col("ingestion_timestamp") < F.col("_newest.ingestion_timestamp"))
         .agg(F.count(F.lit(1)).alias("updated"))
     )

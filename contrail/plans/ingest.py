@@ -10,25 +10,28 @@ No step shuffles; each sink is a projection of the staged loads.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.schemas import ACTIVITY_LOG_SCHEMA, RAW_COLUMNS
+from contrail.schemas import ACTIVITY_LOG_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from contrail.session import configure, run_folder
 from contrail.sources import archive as A
 from contrail.sources import audit
 from contrail.sources import messages as M
 from contrail.sources import snapshots as S
-from contrail.sources.tables import append_raw, read_table, table_exists, to_raw_schema
+from contrail.sources.tables import append_raw, ensure_table, load_folder, read_table, table_exists, to_raw_schema
 
 BATCH_PIPELINE = "batch_ingestion"
+# Files of every run, recorded before it writes anything.
+PLANNED = "landed_file string, run string"
 
 
 @dataclass(frozen=True)
 class BatchTables:
-    """Where batch runs write.  Each table holds one ``run=<id>`` folder per run."""
+    """Where batch runs write.  Each table holds one folder per run."""
 
     raw: str
     activity_log: str
@@ -36,6 +39,7 @@ class BatchTables:
     quarantine: str
     staging: str
     ledger: str
+    planned: str
 
     @classmethod
     def under(cls, folder: str) -> "BatchTables":
@@ -46,6 +50,7 @@ class BatchTables:
             quarantine=f"{folder}/quarantine_responses",
             staging=f"{folder}/staging_loads",
             ledger=f"{folder}/loaded_responses",
+            planned=f"{folder}/planned_responses",
         )
 
 
@@ -109,23 +114,63 @@ def run_batch_ingest(
 ) -> BatchRun:
     """Decode, archive, append and log every pending landed response, one load each.
 
-    Responses already in the ledger are skipped.  The run's id comes from the
-    set of pending files, every sink overwrites its own ``run=<id>`` folder,
-    and the ledger is written last: a run that fails part-way is rerun with
-    the same id and replaces what it wrote, so each response loads once.
+    Responses already in the ledger are skipped.  A run first records its
+    files, every sink overwrites the run's own folder, and the ledger is
+    written last.  A run that failed part-way is finished first, with its own
+    files and folders, whatever has landed since; so each response loads once.
+    A failing run adds a FAILED row to the activity log and raises its error.
     ``now`` is the run's clock: the one ingestion timestamp of every row and
     the archive folder's name.  An archive failure is reported, not raised;
     a failed log write likewise.
     """
     configure(spark)
     now = now or audit.now_utc()
+    ensure_tables(spark, tables)
     pending = pending_responses(spark, snapshots, tables.ledger)
+    unfinished = pending_responses(spark, spark.read.schema(PLANNED).parquet(tables.planned), tables.ledger)
+    rid = unfinished.agg(F.min("run")).first()[0]
+    if rid is not None:
+        files = spark.read.schema(PLANNED).parquet(tables.planned).where(F.col("run") == rid).select("landed_file")
+        errors = _load(spark, snapshots.join(files, "landed_file", "left_semi"), rid, tables, now, archive)
+        rest = run_batch_ingest(spark, snapshots, tables, now, archive)
+        return BatchRun(
+            now, rest.run_id or rid, rest.loads + files.count(), tables, rest.archive_error or errors[0], rest.log_error or errors[1]
+        )
     loads, rid = run_id(pending)
     if loads == 0:
         return BatchRun(now, None, 0, tables, None, None)
+    pending.select("landed_file", F.lit(rid).alias("run")).write.mode("append").parquet(tables.planned)
+    planned = spark.read.schema(PLANNED).parquet(tables.planned).where(F.col("run") == rid).select("landed_file")
+    errors = _load(spark, snapshots.join(planned, "landed_file", "left_semi"), rid, tables, now, archive)
+    return BatchRun(now, rid, loads, tables, *errors)
+
+
+def ensure_tables(spark: SparkSession, tables: BatchTables) -> None:
+    """Create the tables that readers expect, empty, where they are missing."""
+    ensure_table(spark, load_folder(tables.raw, BATCH_PIPELINE, "created"), RAW_SCHEMA)
+    ensure_table(spark, load_folder(tables.activity_log, BATCH_PIPELINE, "created"), ACTIVITY_LOG_SCHEMA)
+    ensure_table(spark, tables.planned, PLANNED)
+
+
+def _load(
+    spark: SparkSession, pending: DataFrame, rid: str, tables: BatchTables, now: dt.datetime, archive: bool
+) -> tuple[str | None, str | None]:
+    """Load one run's responses; a failure is logged and raised."""
+    try:
+        return _write_run(spark, pending, rid, tables, now, archive)
+    except Exception as exc:
+        failed = load_folder(tables.activity_log, BATCH_PIPELINE, f"{rid}-failed-{uuid.uuid4().hex[:8]}")
+        audit.append_log(audit.log_row(spark, BATCH_PIPELINE, 0, audit.FAILED, str(exc)), failed)
+        raise
+
+
+def _write_run(
+    spark: SparkSession, pending: DataFrame, rid: str, tables: BatchTables, now: dt.datetime, archive: bool
+) -> tuple[str | None, str | None]:
+    """Write every table of one run; returns the errors of its archive and its log, if any."""
 
     def part(table: str) -> str:
-        return f"{table}/run={rid}"
+        return load_folder(table, BATCH_PIPELINE, rid)
 
     S.landed_loads(pending, now).write.mode("overwrite").parquet(part(tables.staging))
     staged = _load_status(spark.read.parquet(part(tables.staging)))
@@ -152,7 +197,7 @@ def run_batch_ingest(
     staged.select("landed_file", F.lit(now).cast("timestamp").alias("loaded_at"), "status").write.mode(
         "overwrite"
     ).parquet(part(tables.ledger))
-    return BatchRun(now, rid, loads, tables, archive_error, log_error)
+    return archive_error, log_error
 
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -73,7 +73,7 @@ def run_clean_refresh(
         folder = replace_table(observed.drop(_REFRESHED), cleaned_root, _version())
         metrics = obs.get
     except Exception as exc:
-        audit.append_log(audit.log_row(spark, FAILED_PIPELINE, 0, audit.FAILED, str(exc)[:2000]), log_path)
+        audit.append_log(audit.log_row(spark, FAILED_PIPELINE, 0, audit.FAILED, str(exc)), log_path)
         raise
     rows, updated = int(metrics["rows"]), int(metrics["updated"])
     log = audit.log_row(spark, TRANSFORM_PIPELINE, rows, audit.SUCCESS)

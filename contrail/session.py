@@ -23,6 +23,10 @@ RECOMMENDED_SQL_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A JSON object may repeat a key; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Stream state, such as loaded message ids, lies on disk instead of the heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

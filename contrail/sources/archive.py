@@ -56,7 +56,7 @@ def write_archive(spark: SparkSession, loads: DataFrame, folder: str, run_name:
     written = spark.read.text(folder)
     return written.select(
         "landed_file",
-        F.input_file_name().alias("path"),
+        F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B"))).alias("path"),
         F.json_array_length("value").cast("bigint").alias("record_count"),
     )
 

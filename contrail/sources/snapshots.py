@@ -68,7 +68,7 @@ def parse_bodies(snapshots: DataFrame) -> DataFrame:
         .withColumn("is_corrupt", ~J.is_object(F.col("doc")))
         .withColumn(
             "feed_time",
-            F.when(~F.col("is_corrupt"), J.number(J.field(F.col("doc"), "$.time")).cast("bigint")),
+            F.when(~F.col("is_corrupt"), J.number(J.field(F.col("doc"), "$.time")).try_cast("bigint")),
         )
         .withColumn("states", F.when(~F.col("is_corrupt"), J.as_array(F.col("doc"), "$.states")))
         .withColumn(

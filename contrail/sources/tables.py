@@ -32,6 +32,15 @@ def to_raw_schema(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
 
 
+# Raw and log tables that loaders share have one folder per load: the loader's
+# name and the run or micro-batch.  A repeated load replaces only its own folder.
+LOAD_COLUMN = "load"
+
+
+def load_folder(table: str, loader: str, part: int | str) -> str:
+    """Folder of one loader's run or micro-batch in a shared table."""
+    return f"{table}/{LOAD_COLUMN}={loader}-{part}"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm

@@ -1,12 +1,13 @@
 """Streaming ingestion of feed messages into raw report tables.
 
-Messages are deduplicated by ``message_id`` with a watermark on
-``publish_time``: redeliveries carry the original publish time, so keeping
-ids for the queue's retention window (seven days by default) drops every
-redelivery while keeping the dedup state bounded.
-
-Writers use ``foreachBatch`` and write each micro-batch into its own
-``stream_batch=<id>`` folder with overwrite.  A replayed batch (after a
+Messages are deduplicated by ``message_id``.  A stream remembers every id it
+has loaded, so a message counts once however late it or its copies arrive.
+Only the ids are kept, in the state store on the executors' disks
+(``session.configure``) and in the checkpoint.
+
+Writers use ``foreachBatch`` and write each micro-batch into its own folder,
+named for the loader, its checkpoint and the batch, with overwrite; several
+loaders can so share a table.  A replayed batch (after a
 failure, from the checkpoint) rewrites exactly its own folders, so no
 message's rows are lost or repeated.
 """
@@ -14,6 +15,7 @@ message's rows are lost or repeated.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,27 +27,16 @@ from contrail.schemas import RAW_COLUMNS, RAW_SCHEMA
 from contrail.sources import audit
 from contrail.sources import messages as M
 from contrail.session import stream_start
-from contrail.sources.tables import read_or_empty
+from contrail.sources.tables import LOAD_COLUMN, load_folder, read_or_empty
 
 SUBSCRIBER_PIPELINE = "stream_subscriber"
 FLAT_PIPELINE = "stream_flat_loader"
-# Queue message retention: redeliveries arrive within it.
-DEFAULT_DEDUP_DELAY = "7 days"
-BATCH_COLUMN = "stream_batch"
-# Above this many distinct keys in one micro-batch, the first-write check
-# joins by shuffle instead of broadcasting the batch's keys.
-BROADCAST_KEYS_LIMIT = 2_000_000
-
+FIRST_WINS = "stream_first_wins"
 
-def deduplicated(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Each ``message_id`` once, however often it is delivered.
 
-    On a stream the dedup state is bounded by a watermark on publish time; on
-    a batch of messages it is a plain ``dropDuplicates``.
-    """
-    if not messages.isStreaming:
-        return messages.dropDuplicates(["message_id"])
-    return messages.withWatermark("publish_time", delay).dropDuplicatesWithinWatermark(["message_id"])
+def deduplicated(messages: DataFrame) -> DataFrame:
+    """Each ``message_id`` once, however often and however late it is delivered."""
+    return messages.dropDuplicates(["message_id"])
 
 
 @dataclass(frozen=True)
@@ -67,8 +58,9 @@ class StreamTables:
         )
 
 
-def batch_folder(table: str, batch_id: int) -> str:
-    return f"{table}/{BATCH_COLUMN}={batch_id}"
+def stream_name(pipeline: str, checkpoint: str) -> str:
+    """Name of a stream that stays the same over restarts and differs for every checkpoint."""
+    return f"{pipeline}-{zlib.crc32(checkpoint.encode()):08x}"
 
 
 def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
@@ -89,13 +81,14 @@ def _log_rows(classified: DataFrame, pipeline: str, at: dt.datetime, loaded_kind
 def write_envelope_batch(batch: DataFrame, batch_id: int, tables: StreamTables) -> None:
     """Load one micro-batch of envelope messages: rows, quarantine and log."""
     now = audit.now_utc()
+    stream = stream_name(SUBSCRIBER_PIPELINE, tables.checkpoint)
     classified = M.classify(batch).persist()
     try:
         rows = M.envelope_rows(classified, F.lit(now).cast("timestamp"))
-        rows.select(*RAW_COLUMNS).write.mode("overwrite").parquet(batch_folder(tables.raw, batch_id))
-        M.quarantined(classified).write.mode("overwrite").parquet(batch_folder(tables.quarantine, batch_id))
+        rows.select(*RAW_COLUMNS).write.mode("overwrite").parquet(load_folder(tables.raw, stream, batch_id))
+        M.quarantined(classified).write.mode("overwrite").parquet(load_folder(tables.quarantine, stream, batch_id))
         log = _log_rows(classified, SUBSCRIBER_PIPELINE, now, M.ENVELOPE, [M.UNPARSEABLE, M.MISSING_REQUIRED])
-        log.write.mode("overwrite").parquet(batch_folder(tables.activity_log, batch_id))
+        log.write.mode("overwrite").parquet(load_folder(tables.activity_log, stream, batch_id))
     finally:
         classified.unpersist()
 
@@ -104,11 +97,10 @@ def start_envelope_ingest(
     messages: DataFrame,
     tables: StreamTables,
     trigger: dict | None = None,
-    delay: str = DEFAULT_DEDUP_DELAY,
 ) -> StreamingQuery:
     """Start the envelope subscriber over a stream of feed messages."""
     writer = (
-        deduplicated(messages, delay)
+        deduplicated(messages)
         .writeStream.foreachBatch(lambda df, bid: write_envelope_batch(df, bid, tables))
         .option("checkpointLocation", tables.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
@@ -120,15 +112,16 @@ def start_envelope_ingest(
 def write_flat_batch(batch: DataFrame, batch_id: int, tables: StreamTables) -> None:
     """Load one micro-batch of flat messages: rows, quarantine and log."""
     now = audit.now_utc()
-    classified = M.classify(batch)
+    stream = stream_name(FLAT_PIPELINE, tables.checkpoint)
+    classified = M.classify(batch).persist()
     rows = M.flat_rows(classified).withColumn("_bad", M.flat_lacks_required()).persist()
     try:
-        rows.where(~F.col("_bad")).select(*RAW_COLUMNS).write.mode("overwrite").parquet(batch_folder(tables.raw, batch_id))
+        rows.where(~F.col("_bad")).select(*RAW_COLUMNS).write.mode("overwrite").parquet(load_folder(tables.raw, stream, batch_id))
         bad = rows.where(F.col("_bad")).select("message_id")
         quarantine = classified.join(bad, "message_id", "left_semi").select(
             "message_id", "publish_time", F.lit(M.MISSING_REQUIRED).alias("reason"), "data"
         )
-        quarantine.write.mode("overwrite").parquet(batch_folder(tables.quarantine, batch_id))
+        quarantine.write.mode("overwrite").parquet(load_folder(tables.quarantine, stream, batch_id))
         log = rows.select(
             *audit.log_columns(
                 FLAT_PIPELINE,
@@ -138,20 +131,20 @@ def write_flat_batch(batch: DataFrame, batch_id: int, tables: StreamTables) -> N
                 now,
             )
         )
-        log.write.mode("overwrite").parquet(batch_folder(tables.activity_log, batch_id))
+        log.write.mode("overwrite").parquet(load_folder(tables.activity_log, stream, batch_id))
     finally:
         rows.unpersist()
+        classified.unpersist()
 
 
 def start_flat_ingest(
     messages: DataFrame,
     tables: StreamTables,
     trigger: dict | None = None,
-    delay: str = DEFAULT_DEDUP_DELAY,
 ) -> StreamingQuery:
     """Start the flat-message loader over a stream of feed messages."""
     writer = (
-        deduplicated(messages, delay)
+        deduplicated(messages)
         .writeStream.foreachBatch(lambda df, bid: write_flat_batch(df, bid, tables))
         .option("checkpointLocation", tables.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
@@ -181,9 +174,8 @@ def _existing_keys(spark: SparkSession, table: DataFrame, candidates: DataFrame)
     """Keys of ``candidates`` already present in ``table``.
 
     The table is first narrowed to the batch's time range (Parquet row groups
-    outside it are skipped), then semi-joined with the batch's keys.  The
-    keys are broadcast only when their count is within
-    ``BROADCAST_KEYS_LIMIT``; beyond it the join shuffles.
+    outside it are skipped), then semi-joined with the batch's keys; Spark
+    picks the join by their size.
     """
     keys = candidates.select(*KEY).distinct()
     bounds = keys.agg(
@@ -192,8 +184,7 @@ def _existing_keys(spark: SparkSession, table: DataFrame, candidates: DataFrame)
     if not bounds["n"]:
         return spark.createDataFrame([], keys.schema)
     narrowed = table.select(*KEY).where(F.col("time_position").between(bounds["lo"], bounds["hi"]))
-    right = F.broadcast(keys) if bounds["n"] <= BROADCAST_KEYS_LIMIT else keys
-    return narrowed.join(right, KEY, "left_semi").distinct()
+    return narrowed.join(keys, KEY, "left_semi").distinct()
 
 
 def write_first_wins_batch(
@@ -210,15 +201,15 @@ def write_first_wins_batch(
     first = _earliest_per_key(rows).persist()
     try:
         stored = read_or_empty(spark, appended, RAW_SCHEMA)
-        if BATCH_COLUMN in stored.columns:
+        if LOAD_COLUMN in stored.columns:
             # A replayed batch must not find its own earlier attempt.
-            stored = stored.where(F.col(BATCH_COLUMN) != F.lit(batch_id))
+            stored = stored.where(F.col(LOAD_COLUMN) != F.lit(f"{FIRST_WINS}-{batch_id}"))
         earlier = stored.select(*RAW_COLUMNS)
         seen = _existing_keys(spark, existing.select(*RAW_COLUMNS).unionByName(earlier), first)
         new_keyed = first.join(seen, KEY, "left_anti")
         unkeyed = rows.where(F.col("time_position").isNull() | F.col("icao24").isNull()).select(*RAW_COLUMNS)
         out = new_keyed.select(*RAW_COLUMNS).unionByName(unkeyed)
-        out.write.mode("overwrite").parquet(batch_folder(appended, batch_id))
+        out.write.mode("overwrite").parquet(load_folder(appended, FIRST_WINS, batch_id))
     finally:
         first.unpersist()
         rows.unpersist()
@@ -231,11 +222,10 @@ def start_first_wins_ingest(
     appended: str,
     checkpoint: str,
     trigger: dict | None = None,
-    delay: str = DEFAULT_DEDUP_DELAY,
 ) -> StreamingQuery:
     """Append streamed reports only when their key is new (first write wins)."""
     writer = (
-        deduplicated(messages, delay)
+        deduplicated(messages)
         .writeStream.foreachBatch(lambda df, bid: write_first_wins_batch(spark, df, bid, appended, existing))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
@@ -244,29 +234,12 @@ def start_first_wins_ingest(
         return writer.start()
 
 
-def appended_rows(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY, stamp: Column | None = None) -> DataFrame:
+def appended_rows(messages: DataFrame, stamp: Column | None = None) -> DataFrame:
     """The rows the envelope subscriber appends, as a stream transform.
 
     Carries ``message_id``, ``publish_time`` and ``flight_index`` besides the
     16 raw columns.  ``stamp`` defaults to the micro-batch time.
     """
-    classified = M.classify(deduplicated(messages, delay))
+    classified = M.classify(deduplicated(messages))
     return M.envelope_rows(classified, stamp if stamp is not None else F.current_timestamp())
 
-
-
-def bounded_first_wins(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Streamed report rows, each ``(icao24, time_position)`` key kept once, with bounded state.
-
-    The cheap form of first-write-wins: keys are remembered only within the
-    publish-time watermark of the message dedup (``delay``), repeats are
-    judged against the stream alone (not against an existing table), and
-    among repeats of one key within a micro-batch any one is kept.  Rows
-    with a null ``time_position`` bypass the dedup and are always kept, so a
-    missing time never collapses distinct reports.  Use
-    ``start_first_wins_ingest`` for the exact rule.
-    """
-    rows = appended_rows(messages, delay)
-    keyed = rows.where(F.col("time_position").isNotNull()).dropDuplicatesWithinWatermark(KEY)
-    unkeyed = rows.where(F.col("time_position").isNull())
-    return keyed.unionByName(unkeyed)

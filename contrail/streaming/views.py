@@ -24,7 +24,7 @@ from contrail.operators.cleaning import airborne_valid, clean_flights, validity_
 from contrail.session import stream_start
 from contrail.sources.tables import replace_table
 from contrail.sources import messages as M
-from contrail.streaming.ingest import DEFAULT_DEDUP_DELAY, appended_rows, deduplicated
+from contrail.streaming.ingest import appended_rows, deduplicated
 
 _TRIGGER = {"availableNow": True}
 
@@ -59,9 +59,9 @@ def append_to_table(stream: DataFrame, result: str, checkpoint: str, trigger: di
         return writer.start()
 
 
-def stream_stats(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def stream_stats(messages: DataFrame) -> DataFrame:
     """Messages received, records written, errors and latest publish time, one running row."""
-    classified = M.classify(deduplicated(messages, delay))
+    classified = M.classify(deduplicated(messages))
     loaded = F.col("kind") == F.lit(M.ENVELOPE)
     failed = F.col("kind").isin(M.UNPARSEABLE, M.MISSING_REQUIRED)
     return classified.agg(
@@ -72,15 +72,15 @@ def stream_stats(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataF
     )
 
 
-def _streamed_airborne(messages: DataFrame, delay: str) -> DataFrame:
-    rows = appended_rows(messages, delay)
+def _streamed_airborne(messages: DataFrame) -> DataFrame:
+    rows = appended_rows(messages)
     return airborne_valid(clean_flights(rows))
 
 
-def stream_hourly_traffic(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def stream_hourly_traffic(messages: DataFrame) -> DataFrame:
     """Running reports, speed and altitude by UTC hour over streamed airborne valid reports."""
     return (
-        _streamed_airborne(messages, delay)
+        _streamed_airborne(messages)
         .where(F.col("hour_of_day").isNotNull())
         .groupBy("hour_of_day")
         .agg(
@@ -91,10 +91,10 @@ def stream_hourly_traffic(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY)
     )
 
 
-def stream_region_traffic(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def stream_region_traffic(messages: DataFrame) -> DataFrame:
     """Running reports and sketch-counted aircraft per region over the stream."""
     return (
-        _streamed_airborne(messages, delay)
+        _streamed_airborne(messages)
         .groupBy("geographic_region")
         .agg(
             F.count(F.lit(1)).alias("flight_count"),
@@ -117,13 +117,13 @@ LATEST_POSITION_COLUMNS = [
 ]
 
 
-def stream_latest_positions(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def stream_latest_positions(messages: DataFrame) -> DataFrame:
     """Each aircraft's latest streamed position; state is one row per aircraft.
 
     Latest is the greatest ``time_position``, then the later message
     (publish time, then id as a number), then the later flight position.
     """
-    rows = appended_rows(messages, delay).where(validity_condition() & F.col("time_position").isNotNull())
+    rows = appended_rows(messages).where(validity_condition() & F.col("time_position").isNotNull())
     order = F.struct(
         F.col("time_position"),
         F.col("publish_time"),
@@ -137,9 +137,9 @@ def stream_latest_positions(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELA
     )
 
 
-def stream_anomaly_scoring(messages: DataFrame, model: anomaly.AnomalyModel, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def stream_anomaly_scoring(messages: DataFrame, model: anomaly.AnomalyModel) -> DataFrame:
     """Each streamed report usable as a feature row, scored against the model as it arrives."""
-    rows = appended_rows(messages, delay).where(
+    rows = appended_rows(messages).where(
         validity_condition()
         & (F.col("on_ground") == F.lit(False))
         & F.col("velocity").isNotNull()
@@ -161,13 +161,13 @@ def stream_anomaly_scoring(messages: DataFrame, model: anomaly.AnomalyModel, del
     )
 
 
-def envelope_decode(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def envelope_decode(messages: DataFrame) -> DataFrame:
     """One raw row per flight of every non-empty envelope, unchecked, with the consumer's clock."""
-    classified = M.classify(deduplicated(messages, delay))
+    classified = M.classify(deduplicated(messages))
     rows = M.envelope_rows(classified, F.current_timestamp(), only_loadable=False)
     return rows.drop("publish_time")
 
 
-def flat_decode(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def flat_decode(messages: DataFrame) -> DataFrame:
     """One raw row per flat message, read by name, unchecked."""
-    return M.flat_rows(M.classify(deduplicated(messages, delay))).drop("publish_time")
+    return M.flat_rows(M.classify(deduplicated(messages))).drop("publish_time")

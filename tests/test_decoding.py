@@ -6,8 +6,11 @@ All bodies below are made up for the tests.
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
+from contrail.functions import json as J
+from contrail.plans import ingest
 from contrail.plans.ingest import BatchTables, run_batch_ingest
 from contrail.schemas import RAW_COLUMNS
 from contrail.sources import snapshots as S
@@ -167,3 +170,23 @@ def test_batch_rerun_after_failure_loads_each_response_once(spark, scratch, monk
     more = snaps(spark, bodies + [{"time": 3, "states": [state(icao="a00004")]}])
     third = run_batch_ingest(spark, more, tables, now=LANDED)
     assert third.loads == 1 and spark.read.parquet(tables.raw).count() == 4
+
+
+def test_json_must_be_one_whole_value(spark):
+    cases = {'{"a":1}': True, '{"a":1} x': False, '{"a":1}{"a":2}': False, "1],[2": False, "": False, ' {"a":1,"a":2} ': True, '1}': False}
+    rows = spark.createDataFrame([(text,) for text in cases], "body string")
+    found = {row["body"]: row["whole"] for row in rows.select("body", J.parse("body").isNotNull().alias("whole")).collect()}
+    assert found == cases
+
+
+def test_failed_run_is_finished_before_new_responses(spark, scratch, monkeypatch):
+    tables = ingest.BatchTables.under(scratch)
+    both = snaps(spark, [{"time": 1, "states": [state()]}, {"time": 2, "states": [state(), state()]}])
+    first = both.where(F.col("landed_file") == both.agg(F.min("landed_file")).first()[0])
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest.audit, "log_columns", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ingest.run_batch_ingest(spark, first, tables)
+    ingest.run_batch_ingest(spark, both, tables)
+    assert spark.read.parquet(tables.raw).count() == 3
+    assert ingest.run_batch_ingest(spark, both, tables).loads == 0

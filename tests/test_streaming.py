@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from contrail.schemas import RAW_SCHEMA
 from contrail.sources.tables import read_current
 from contrail.streaming import ingest as I
@@ -38,7 +40,7 @@ def test_restart_neither_loses_nor_repeats(spark, scratch):
     land(spark, landing, "b", [("1", envelope(FLIGHT, FLIGHT)), ("4", envelope(FLIGHT))])
     assert _run(spark, landing, tables).count() == 4
     assert _run(spark, landing, tables).count() == 4
-    log = I.read_batches(spark, tables.activity_log, spark.read.parquet(tables.activity_log).drop("stream_batch").schema)
+    log = I.read_batches(spark, tables.activity_log, spark.read.parquet(tables.activity_log).drop("load").schema)
     assert sorted((r["status"], r["record_count"]) for r in log.collect()) == [
         ("FAILED", 0), ("SUCCESS", 1), ("SUCCESS", 1), ("SUCCESS", 2)]
 
@@ -168,20 +170,6 @@ def test_batch_failed_midway_is_replayed_without_duplicates(spark, scratch, monk
     assert sorted((r["status"], r["record_count"]) for r in log) == [("FAILED", 0), ("SUCCESS", 1), ("SUCCESS", 2)]
 
 
-def test_bounded_first_wins_keeps_each_key_once(spark, scratch):
-    from contrail.streaming.views import append_to_table
-
-    landing = f"{scratch}/landing"
-    land(spark, landing, "a", [
-        ("1", envelope(dict(FLIGHT, icao24="k1"), dict(FLIGHT, icao24="k3", time_position=None))),
-        ("2", envelope(dict(FLIGHT, icao24="k1"), dict(FLIGHT, icao24="k2"), dict(FLIGHT, icao24="k3", time_position=None))),
-    ])
-    land(spark, landing, "b", [("3", envelope(dict(FLIGHT, icao24="k2"), dict(FLIGHT, icao24="k4")))])
-    stream = I.bounded_first_wins(spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*"))
-    append_to_table(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
-    got = sorted(r["icao24"] for r in spark.read.parquet(f"{scratch}/out").collect())
-    assert got == ["k1", "k2", "k3", "k3", "k4"]
-
 
 def test_publisher_restart_neither_skips_nor_repeats(spark, scratch):
     from contrail.streaming.producers import envelope_messages
@@ -205,3 +193,28 @@ def test_publisher_restart_neither_skips_nor_repeats(spark, scratch):
     topic = publish()
     assert sorted((r["api_timestamp"], r["flight_count"]) for r in topic.collect()) == [(1, 1), (3, 1)]
     assert publish().count() == 2
+
+
+def test_late_message_after_restart_is_loaded_once(spark, scratch):
+    tables = I.StreamTables.under(f"{scratch}/t")
+    landing = f"{scratch}/landing"
+    land(spark, landing, "a", [("1", envelope(dict(FLIGHT, icao24="k1")))])
+    assert _run(spark, landing, tables).count() == 1
+    late = spark.read.schema(SCHEMA).parquet(f"{landing}/a").withColumn("publish_time", F.expr("publish_time - interval 10 days"))
+    late.withColumn("message_id", F.lit("2")).union(late).write.parquet(f"{landing}/b")
+    assert _run(spark, landing, tables).count() == 2
+
+
+def test_batch_and_stream_loaders_share_tables(spark, scratch):
+    from dataclasses import replace
+
+    from contrail.plans import ingest
+    from tests.test_decoding import snaps, state
+
+    batch = ingest.BatchTables.under(f"{scratch}/t")
+    tables = replace(I.StreamTables.under(f"{scratch}/t"), raw=batch.raw, activity_log=batch.activity_log)
+    land(spark, f"{scratch}/landing", "a", [("1", envelope(dict(FLIGHT, icao24="k1")))])
+    _run(spark, f"{scratch}/landing", tables)
+    ingest.run_batch_ingest(spark, snaps(spark, [{"time": 1, "states": [state()]}]), batch)
+    assert spark.read.parquet(batch.raw).count() == 2
+    assert spark.read.parquet(batch.activity_log).where("status = 'SUCCESS'").count() == 2

@@ -10,7 +10,9 @@ band of their signatures become candidates; candidates are verified on their
 whole texts.  No bucket of candidates is paired with itself: its members are
 compared with a leader.  Buckets that then still hold nodes of different
 classes go on, and new leaders are drawn from outside their largest class, so
-that a few strangers among many copies are settled in one pass.
+that a few strangers among many copies are settled in one pass.  Members whose
+distances from the first leader differ too much to be near copies are not
+compared.
 """
 
 from __future__ import annotations
@@ -28,9 +30,12 @@ from contrail.llm.tables import saved, text_identity
 
 WIDTH = 5
 SIMILARITY = 0.8
+ROUNDING = 1e-9
+# One minus the similarity is a metric: near copies are about equally far from any third text.
+FARTHEST = 1 - SIMILARITY + 2 * ROUNDING
 BANDS, ROWS = 24, 5  # a pair at similarity 0.8 shares a band with probability 0.9999
 PAIRS_PER_TASK = 2000
-LEADERS = 16  # leaders of each unfinished bucket in the second pass; every later pass takes twice as many
+LEADERS = 16  # leaders of each unfinished bucket in the second pass; every later pass takes four times as many
 
 
 def signatures(values: np.ndarray, owner: np.ndarray, weight: np.ndarray, count: int, size: int) -> np.ndarray:
@@ -135,8 +140,8 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         pairs = zip(sets(batch, "a"), sets(batch, "b"), strict=True)
-        alike = [probability_jaccard(a, b) >= SIMILARITY - 1e-9 for a, b in pairs]
-        yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+        similarity = pa.array([probability_jaccard(a, b) for a, b in pairs], pa.float64())
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), similarity], ["a", "b", "similarity"])
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -202,36 +207,45 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def _link(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Component of every node that is a near copy of another: ``node``, ``component``."""
     members = nodes.select("node", F.explode("bands").alias("band"))
-    shared = saved(members.groupBy("band").agg(F.count("*").alias("held")).where("held > 1").select("band"), "buckets", BANDS * nodes.count())
+    shared = saved(members.groupBy("band").agg(F.count("*").alias("held")).where("held > 1"), "buckets", BANDS * nodes.count())
     members = saved(members.join(shared, "band"), "candidates", BANDS * nodes.count())
     count = members.count()
     sets = _weighted_sets(docs, nodes, members.select("node").distinct())
     grouped, compared, wanted = None, None, LEADERS
     members = members.withColumn("component", F.col("node"))
-    leaders = members.groupBy("band").agg(F.min("node").alias("leader")).withColumn("led", F.col("leader"))
+    # The text that many others were copied from shares the most buckets: it leads, as its copies are closest to it.
+    reach = members.groupBy("node").agg(F.sum("held").alias("reach"))
+    leaders = members.join(reach, "node").groupBy("band").agg(F.max(F.struct("reach", "node")).alias("first"))
+    leaders = leaders.select("band", F.col("first.node").alias("leader"), F.col("first.node").alias("led"))
     leaders = saved(leaders, "leaders", count)
     while True:
-        pairs = members.join(leaders, "band").where("component <> led").select(
-            F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")
-        ).distinct()
+        met = members.join(leaders, "band").where("component <> led")
+        if grouped is not None:
+            met = met.where(F.abs(F.col("far") - F.col("leader_far")) <= FARTHEST)
+        met = met.select("band", "node", F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b"))
+        pairs = met.select("a", "b").distinct()
         pairs = saved(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs", count)
         compared = pairs if compared is None else compared.union(pairs)
         verified = (
             pairs.join(sets.toDF("a", "shingles_a", "weights_a"), "a")
             .join(sets.toDF("b", "shingles_b", "weights_b"), "b")
             .coalesce(1 + pairs.count() // PAIRS_PER_TASK)
-            .mapInArrow(_verify, "a long, b long")
+            .mapInArrow(_verify, "a long, b long, similarity double")
         )
-        alike = saved(verified, "alike")
+        verified = saved(verified, "verified")
+        alike = verified.where(F.col("similarity") >= SIMILARITY - ROUNDING).select("a", "b")
+        if grouped is None:
+            # Each member's distance from the first leader tells later which others can be close to it.
+            members = met.join(verified, ["a", "b"]).select("band", "node", (1 - F.col("similarity")).alias("far"))
         if grouped is None or not alike.isEmpty():
             known = alike if grouped is None else alike.union(grouped.toDF("a", "b"))
             grouped = saved(connected_components(known), "components", count)
         # A leader has met its whole bucket; what is left are pairs of other members in different classes.
-        members = members.select("band", "node").join(
+        members = members.select("band", "node", "far").join(
             leaders.select("band", F.col("leader").alias("node")), ["band", "node"], "left_anti"
         )
         members = members.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        members = saved(members.select("band", "node", "component"), "candidates", count)
+        members = saved(members.select("band", "node", "far", "component"), "candidates", count)
         open_buckets = (
             members.groupBy("band", "component")
             .agg(F.count("*").alias("held"))
@@ -247,9 +261,9 @@ def _link(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         count = members.count()
         chance = F.pmod(F.xxhash64("node", F.lit(wanted)), F.lit(1 << 30)) / F.lit(1 << 30)
         leaders = members.where((F.col("component") != F.col("largest")) & (chance < F.lit(wanted) / F.col("others")))
-        leaders = saved(leaders.select("band", F.col("node").alias("leader"), F.col("component").alias("led")), "leaders", count)
-        members = members.select("band", "node", "component")
-        wanted *= 2
+        leaders = saved(leaders.select("band", F.col("node").alias("leader"), F.col("far").alias("leader_far"), F.col("component").alias("led")), "leaders", count)
+        members = members.select("band", "node", "far", "component")
+        wanted *= 4
 
 
 def _weighted_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:

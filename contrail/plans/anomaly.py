@@ -36,10 +36,31 @@ def kmeans_train(spark: SparkSession, root: str) -> DataFrame:
     (never over the model it was given), which ``read_current`` then serves;
     the version written is returned.
     """
-    model = anomaly.train(feature_rows(spark, root))
+    return spark.read.parquet(_store(spark, anomaly.train(feature_rows(spark, root))))
+
+
+def _store(spark: SparkSession, model: anomaly.AnomalyModel) -> str:
+    """Write ``model`` as the newest version of the stored model; returns its folder."""
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S_%f") + "_" + uuid.uuid4().hex[:8]
-    folder = replace_table(model.to_table(spark).coalesce(1), model_table_root(spark), version)
-    return spark.read.parquet(folder)
+    return replace_table(model.to_table(spark).coalesce(1), model_table_root(spark), version)
+
+
+def anomaly_retrain(spark: SparkSession, root: str) -> DataFrame:
+    """Train and store a new model, and score every feature row with it."""
+    features = feature_rows(spark, root)
+    stored = spark.read.parquet(_store(spark, anomaly.train(features)))
+    return anomaly.score(features, anomaly.AnomalyModel.from_table(stored)).select(
+        "icao24",
+        "callsign",
+        "origin_country",
+        "time_position",
+        "velocity",
+        "baro_altitude",
+        "vertical_rate",
+        "geographic_region",
+        "centroid_id",
+        "anomaly_score",
+    )
 
 
 def kmeans_centroids(spark: SparkSession, root: str) -> DataFrame:

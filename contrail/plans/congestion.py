@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import analytics
-from contrail.plans.cleaning import airborne_valid, merge_refresh, raw_reports
+from contrail.operators import analytics, flights
+from contrail.plans.cleaning import airborne_valid, latest_per_key, merge_refresh, raw_reports
 
 
 def top_countries(spark: SparkSession, root: str) -> DataFrame:
@@ -81,3 +81,18 @@ def ingestion_lag(spark: SparkSession, root: str) -> DataFrame:
 def traffic_grid(spark: SparkSession, root: str) -> DataFrame:
     """Reports and aircraft per one-degree cell and UTC hour (a heat map)."""
     return analytics.traffic_grid(airborne_valid(spark, root))
+
+
+def flight_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Every aircraft's flights, with start, end, regions and distance flown."""
+    return flights.flight_legs(latest_per_key(spark, root))
+
+
+def route_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Flights and aircraft per start region, end region and departure hour."""
+    return flights.route_traffic(flight_legs(spark, root))
+
+
+def close_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Airborne aircraft that came closer to each other than the usual separation."""
+    return flights.close_encounters(latest_per_key(spark, root))

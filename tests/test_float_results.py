@@ -7,6 +7,7 @@ and partitionings, so these are compared with a relative tolerance.
 import math
 
 from contrail.plans import anomaly, anomaly_sql
+from contrail.schemas import FEATURES
 from tests.oracle import duck
 
 
@@ -28,3 +29,14 @@ def test_kmeans_evaluate(spark, root):
     assert len(rows) == 1 == len(want)
     assert _close(rows[0]["mean_squared_distance"], want[0][0])
     assert _close(rows[0]["davies_bouldin_index"], want[0][1])
+
+
+def test_retrained_model_scores_every_row_near_its_cluster_mean(spark, root):
+    scored = anomaly.anomaly_retrain(spark, root).toPandas()
+    assert len(scored) == anomaly.feature_rows(spark, root).count()
+    assert set(scored.centroid_id) == {1, 2, 3, 4, 5}
+    features = scored[FEATURES]
+    z = (features - features.mean()) / features.std()
+    from_mean = ((z - z.groupby(scored.centroid_id).transform("mean")) ** 2).sum(axis=1) ** 0.5
+    assert (from_mean - scored.anomaly_score).abs().max() < 0.1
+    assert (scored.anomaly_score**2).mean() < 3

@@ -1,4 +1,4 @@
-"""Licence notices in documents, by a trained paragraph classifier.
+"""Licence notices in documents, by a trained classifier of sentences and lines.
 
 A logistic regression over word n-grams learns licence families from their
 usual notices, and an unknown class from ordinary paragraphs that use the same
@@ -13,13 +13,25 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, NGram, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 CONFIRMED = 0.7
-# A paragraph is looked at only if it has one of these words; every notice has.
-LICENCE_WORDS = r"(?i)licen[cs]e|copyright|permission|warranty|public domain|spdx"
+# Words that name a licence, or that a notice without a name opens with; other sentences are not looked at.
+LICENCE_WORDS = (
+    r"(?i)licen[cs]|copyright|copyleft|permission|warrant|public\s+domain|spdx|redistribut|creative\s+commons|\bcc[\s-]?(?:by|0)"
+    r"|\b[al]?gpl|\bgnu\b|\bmit\b|\bbsd\b|\bmpl\b|apache|mozilla|source\s+code\s+form"
+)
+# The number of the line stands between these two before the part of a sentence that is on it.
+LINE, PART = "\x01", "\x02"
+_OPENING = r"[^\p{L}\p{N}\x01]*\p{Lu}"
+SENTENCE_END = rf"(?<=[.!?][\"')\]]{{0,2}})[ \t]+(?={_OPENING})"
+# Marked text is cut before a part that opens a sentence, and at lines without a letter or digit.
+BREAK = (
+    rf"(?<=[.!?][\"')\]]{{0,2}}\s{{0,4}})(?=\x01[0-9]+\x02{_OPENING})"
+    r"|\x01[0-9]+\x02[^\p{L}\p{N}\x01]*(?=\x01|$)"
+)
 
 # Usual notices of each family.
 NOTICES = {
@@ -39,7 +51,7 @@ NOTICES = {
     "LGPL": ["This library is licensed under the GNU Lesser General Public License."],
     "BSD": [
         "Licensed under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted under this license.",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
@@ -114,39 +126,84 @@ def train(spark: SparkSession) -> tuple[PipelineModel, list[str], float]:
     return model, families, min(0.9, max(0.5, strangest))
 
 
+def _passages(docs: DataFrame) -> DataFrame:
+    """Sentences that may hold a notice, and the lines of those that go over several.
+
+    Returns ``doc_id``, ``sentence`` (a number of its own), ``whole`` (false
+    for a line of a longer sentence), ``paragraph`` (number of its first line)
+    and ``words``.
+    """
+    mark = lambda i: F.concat(F.lit(LINE), i, F.lit(PART))
+    numbered = F.transform(
+        F.split(F.translate("text", LINE + PART, "  "), "\n"),
+        lambda line, i: F.concat(mark(i), F.regexp_replace(line, F.lit(SENTENCE_END), mark(i))),
+    )
+    sentences = (
+        docs.where(F.col("text").rlike(LICENCE_WORDS))
+        .select("doc_id", F.explode(F.split(F.array_join(numbered, ""), BREAK)).alias("marked"))
+        .withColumn("plain", F.regexp_replace("marked", r"\x01[0-9]+\x02", " "))
+        .where(F.col("plain").rlike(LICENCE_WORDS))
+        .withColumn("sentence", F.monotonically_increasing_id())
+    )
+    parts = F.filter(F.split("marked", LINE), lambda part: part.rlike(LICENCE_WORDS))
+    first = F.regexp_extract("marked", r"\x01([0-9]+)\x02", 1)
+    whole = F.struct(F.lit(True).alias("whole"), first.alias("paragraph"), F.col("plain").alias("passage"))
+    lines = F.transform(
+        parts,
+        lambda part: F.struct(
+            F.lit(False).alias("whole"), F.substring_index(part, PART, 1).alias("paragraph"), F.substring_index(part, PART, -1).alias("passage")
+        ),
+    )
+    several = F.size(F.split("marked", LINE)) > 2
+    pieces = F.when(several, F.concat(F.array(whole), lines)).otherwise(F.array(whole))
+    return sentences.select("doc_id", "sentence", F.inline(pieces)).select(
+        "doc_id", "sentence", "whole", F.col("paragraph").cast("int").alias("paragraph"), words_of(F.col("passage")).alias("words")
+    )
+
+
 def scan_licences(docs: DataFrame) -> DataFrame:
-    """Licence notices: one row per paragraph that names a licence family.
+    """Licence notices: one row per sentence or line that names a licence family.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A
-    paragraph is a line.  Returns ``doc_id``, ``paragraph`` (its line number
-    from 0), ``family``, ``probability``, ``likeness`` (share of the words of
-    the family's closest notice that the paragraph has) and ``confirmed``,
-    true from a likeness of 0.7.
+    sentence may go over several lines, up to a line without a letter or
+    digit; its lines are then judged too, as a notice need not end in a full
+    stop.  Where both name the same family, the lines give the rows unless
+    the whole sentence holds more of a notice than each of them.  Returns
+    ``doc_id``, ``paragraph`` (number of the notice's first line, from 0),
+    ``family``, ``probability``, ``likeness`` (share of the words of the
+    family's closest notice that the passage has) and ``confirmed``, true from
+    a likeness of 0.7.
 
-    Paragraphs of the unknown class, or less probable than the least
+    Passages of the unknown class, or less probable than the least
     probability, give no row; neither do null or empty texts.  Repeated rows
     and repeated notices give a row each.
     """
     model, families, least = train(docs.sparkSession)
-    lines = (
-        docs.where(F.col("text").rlike(LICENCE_WORDS))
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-        .where(F.col("line").rlike(LICENCE_WORDS))
-        .select("doc_id", "paragraph", words_of(F.col("line")).alias("words"))
-    )
     chance = vector_to_array("probability")
     known = F.array(*[F.lit(family) for family in families])
-    scored = model.transform(lines).select(
-        "doc_id", "paragraph", "words", known[F.col("prediction").cast("int")].alias("family"), F.array_max(chance).alias("probability")
+    passage = ["doc_id", "sentence", "whole", "paragraph"]
+    scored = model.transform(_passages(docs)).select(
+        *passage, "words", known[F.col("prediction").cast("int")].alias("family"), F.array_max(chance).alias("probability")
     )
-    likeness = F.lit(0.0)
+    # How much of the family's notices a passage holds: the words of the longest confirmed one, then the best share.
+    held = F.lit(None)
     for family, notices in NOTICES.items():
-        shares = [
-            F.size(F.array_intersect("words", words_of(F.lit(notice)))) / F.size(F.array_distinct(words_of(F.lit(notice)))) for notice in notices
-        ]
-        likeness = F.when(F.col("family") == family, F.array_max(F.array(*shares))).otherwise(likeness)
+        found = []
+        for notice in notices:
+            common = F.size(F.array_intersect("words", words_of(F.lit(notice))))
+            share = common / F.size(F.array_distinct(words_of(F.lit(notice))))
+            found.append(F.struct(F.when(share >= CONFIRMED, common).otherwise(0).alias("common"), share.alias("share")))
+        longest, closest = F.array_max(F.array(*found))["common"], F.array_max(F.array(*[one["share"] for one in found]))
+        held = F.when(F.col("family") == family, F.struct(longest.alias("common"), closest.alias("share"))).otherwise(held)
+    named = scored.where((F.col("family") != UNKNOWN) & (F.col("probability") >= least)).select(
+        *passage, "family", "probability", held.alias("held")
+    )
+    same = Window.partitionBy("sentence", "family")
+    of_whole = F.max(F.when(F.col("whole"), F.col("held"))).over(same)
+    of_lines = F.max(F.when(~F.col("whole"), F.col("held"))).over(same)
     return (
-        scored.where((F.col("family") != UNKNOWN) & (F.col("probability") >= least))
-        .withColumn("likeness", likeness)
+        named.withColumn("as_whole", F.coalesce(of_whole > of_lines, of_whole.isNotNull()))
+        .where(F.col("whole") == F.col("as_whole"))
+        .withColumn("likeness", F.col("held.share"))
         .select("doc_id", "paragraph", "family", "probability", "likeness", (F.col("likeness") >= CONFIRMED).alias("confirmed"))
     )

@@ -3,8 +3,9 @@
 The corpus is summed into cells of equal source, language and topic.  The
 cells' token weights are raked (iterative proportional fitting): scaled to the
 target of each source, then of each language, then of each topic, again and
-again until no scale moves.  A document's chance to be sampled is its cell's
-weight over the cell's tokens.
+again until no scale moves.  No target or weight exceeds the tokens there are;
+what one value or cell cannot give is shared among those that still have room.
+A document's chance to be sampled is its cell's weight over the cell's tokens.
 """
 
 from __future__ import annotations
@@ -52,41 +53,61 @@ def _ratio(part: str, whole: str) -> Column:
     return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
 
 
+def _level(rows: DataFrame, part: str, room: str, total: float) -> float:
+    """Factor at which ``part`` sums to ``total`` while no row gets more than its ``room``."""
+    level = 0.0
+    while True:
+        full = F.col(part) * F.lit(level) >= F.col(room)
+        given, free = rows.where(F.col(part) > 0).agg(F.sum(F.when(full, F.col(room))), F.sum(F.when(~full, F.col(part)))).first()
+        higher = (total - (given or 0.0)) / free if free else level
+        if higher <= level * (1 + 1e-9):
+            return level
+        level = higher
+
+
+def _stated(name: str, shares: dict[str, float]) -> Column:
+    stated = F.create_map(*[F.lit(x) for value, share in shares.items() for x in (value, float(share))])
+    return F.coalesce(stated[F.col(name)], F.lit(0.0))
+
+
 def _target(cells: DataFrame, name: str, shares: dict[str, float] | None, total: float) -> DataFrame:
-    """Tokens that each value of one dimension should have."""
-    held = cells.groupBy(name).agg(F.sum("tokens").alias("held"))
-    if shares is None:
-        raw = F.pow("held", F.lit(TEMPER))
-    else:
-        stated = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
-        raw = F.coalesce(stated[F.col(name)], F.lit(0.0))
-    held = held.withColumn("raw", F.when(F.col("held") > 0, raw).otherwise(0.0))
-    scale = held.agg(F.sum("raw")).first()[0] or 1.0
-    return saved(held.select(name, (F.col("raw") * total / scale).alias("target")), f"target-{name}")
+    """Tokens that each value of one dimension should have, at most those it holds."""
+    held = cells.groupBy(name).agg(F.sum("room").alias("held"))
+    raw = F.pow("held", F.lit(TEMPER)) if shares is None else _stated(name, shares)
+    held = saved(held.withColumn("raw", F.when(F.col("held") > 0, raw).otherwise(0.0)), f"held-{name}")
+    level = _level(held, "raw", "held", total)
+    return held.select(name, F.least(F.col("raw") * F.lit(level), F.col("held")).alias("target"))
 
 
 def rake(cells: DataFrame, shares: dict[str, dict[str, float]], fraction: float) -> DataFrame:
     """Add ``weight`` to the cells: the tokens to sample from each.
 
     ``cells`` has the three dimensions and ``tokens``.  A weight never exceeds
-    the cell's tokens, so targets beyond what the corpus holds are met as far
-    as it goes.
+    the cell's tokens.  The weights sum to ``fraction`` of all tokens, or to
+    all tokens of the values with a share where those are fewer; where that
+    and the targets cannot all be met, the targets give way.
     """
-    total = fraction * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    wanted = F.lit(True)
+    for name, stated in shares.items():
+        wanted &= _stated(name, stated) > 0
+    cells = cells.withColumn("room", F.when(wanted, F.col("tokens")).otherwise(0))
+    held, room = cells.agg(F.sum("tokens"), F.sum("room")).first()
+    total = min(fraction * (held or 0), room or 0)
     targets = {name: _target(cells, name, shares.get(name), total) for name in DIMENSIONS}
-    cells = cells.withColumn("weight", F.col("tokens") * F.lit(fraction))
+    cells = cells.withColumn("weight", F.col("room") * F.lit(float(fraction)))
     for _ in range(MAX_ROUNDS):
         before = cells.withColumn("before", F.col("weight"))
         for name, target in targets.items():
             held = before.groupBy(name).agg(F.sum("weight").alias("held")).join(target, name)
             scale = held.select(name, _ratio("target", "held").alias("scale"))
-            before = before.join(scale, name).withColumn("weight", F.col("weight") * F.col("scale")).drop("scale")
-        cells = saved(before.withColumn("weight", F.least("weight", "tokens")), "cells")
+            before = before.join(scale, name).withColumn("weight", F.least(F.col("weight") * F.col("scale"), F.col("room"))).drop("scale")
+        cells = saved(before, "cells")
         moved = cells.agg(F.sum(F.abs(F.col("weight") - F.col("before")))).first()[0] or 0.0
         cells = cells.drop("before")
         if moved <= TOLERANCE * total:
             break
-    return cells
+    level = _level(cells, "weight", "room", total)
+    return cells.withColumn("weight", F.least(F.col("weight") * F.lit(level), F.col("room"))).drop("room")
 
 
 def mixture(docs: DataFrame, shares: dict[str, dict[str, float]] | None = None, fraction: float = FRACTION) -> DataFrame:
@@ -95,7 +116,8 @@ def mixture(docs: DataFrame, shares: dict[str, dict[str, float]] | None = None,
     ``docs`` needs ``doc_id``, ``text``, ``source`` and ``lang``; other
     columns are ignored.  ``shares`` states target token shares for values of
     ``source``, ``lang`` or ``topic``; in a dimension it names, other values
-    get none.  ``fraction`` is the share of all tokens to sample.  Returns
+    get none.  What a value holds too little for goes to the others with a
+    share.  ``fraction`` is the share of all tokens to sample.  Returns
     ``doc_id``, ``source``, ``lang``, ``topic``, ``tokens`` (words),
     ``probability`` and ``sampled``.
 

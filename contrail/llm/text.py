@@ -1,9 +1,8 @@
 """Vectorised hashing of words, shingles and character n-grams.
 
 Texts arrive as Arrow string arrays and are hashed as one flat array of
-UTF-8 bytes, without a Python object per word.  A word is a run of ASCII
-letters, digits and non-ASCII characters, in lower case.  Null texts count
-as empty.
+UTF-8 bytes, without a Python object per word.  A word is a run of letters,
+marks and digits of any script, in lower case.  Null texts count as empty.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 21
 
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
+# Other characters beyond ASCII become spaces first, so that each byte left from 128 on is part of a word.
+_OTHER = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
 _WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
@@ -68,7 +69,10 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One hash per word in text order, and where each text's words start."""
-    data, bounds = flat(pc.utf8_lower(texts.cast(pa.large_string())))
+    texts = pc.utf8_lower(texts.cast(pa.large_string()))
+    data, bounds = flat(texts)
+    if data.max(initial=0) >= 128:
+        data, bounds = flat(pc.replace_substring_regex(texts, _OTHER, " "))
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
     inside = _WORD_BYTE[data]

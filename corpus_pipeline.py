@@ -22,9 +22,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep documents in a known language, and name it where the table does not.
 
     Texts that are null or have no letter, and texts whose likeliest language
-    is less than half sure, are rejected.
+    is less than half sure, are rejected.  When no document names its language
+    there is nothing to learn from: every text with a letter is then kept, its
+    language still unknown.
     """
     model = language.train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     known = language.identify(docs, model).where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= SURE))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

@@ -70,11 +70,11 @@ def _stated(name: str, shares: dict[str, float]) -> Column:
     return F.coalesce(stated[F.col(name)], F.lit(0.0))
 
 
-def _target(cells: DataFrame, name: str, shares: dict[str, float] | None, total: float) -> DataFrame:
+def _target(cells: DataFrame, name: str, shares: dict[str, float] | None, total: float, rows: int) -> DataFrame:
     """Tokens that each value of one dimension should have, at most those it holds."""
     held = cells.groupBy(name).agg(F.sum("room").alias("held"))
     raw = F.pow("held", F.lit(TEMPER)) if shares is None else _stated(name, shares)
-    held = saved(held.withColumn("raw", F.when(F.col("held") > 0, raw).otherwise(0.0)), f"held-{name}")
+    held = saved(held.withColumn("raw", F.when(F.col("held") > 0, raw).otherwise(0.0)), f"held-{name}", rows)
     level = _level(held, "raw", "held", total)
     return held.select(name, F.least(F.col("raw") * F.lit(level), F.col("held")).alias("target"))
 
@@ -91,9 +91,9 @@ def rake(cells: DataFrame, shares: dict[str, dict[str, float]], fraction: float)
     for name, stated in shares.items():
         wanted &= _stated(name, stated) > 0
     cells = cells.withColumn("room", F.when(wanted, F.col("tokens")).otherwise(0))
-    held, room = cells.agg(F.sum("tokens"), F.sum("room")).first()
+    held, room, rows = cells.agg(F.sum("tokens"), F.sum("room"), F.count("*")).first()
     total = min(fraction * (held or 0), room or 0)
-    targets = {name: _target(cells, name, shares.get(name), total) for name in DIMENSIONS}
+    targets = {name: _target(cells, name, shares.get(name), total, rows) for name in DIMENSIONS}
     cells = cells.withColumn("weight", F.col("room") * F.lit(float(fraction)))
     for _ in range(MAX_ROUNDS):
         before = cells.withColumn("before", F.col("weight"))
@@ -101,7 +101,7 @@ def rake(cells: DataFrame, shares: dict[str, dict[str, float]], fraction: float)
             held = before.groupBy(name).agg(F.sum("weight").alias("held")).join(target, name)
             scale = held.select(name, _ratio("target", "held").alias("scale"))
             before = before.join(scale, name).withColumn("weight", F.least(F.col("weight") * F.col("scale"), F.col("room"))).drop("scale")
-        cells = saved(before, "cells")
+        cells = saved(before, "cells", rows)
         moved = cells.agg(F.sum(F.abs(F.col("weight") - F.col("before")))).first()[0] or 0.0
         cells = cells.drop("before")
         if moved <= TOLERANCE * total:

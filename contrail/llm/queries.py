@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from contrail.llm import (
     byte_bpe,
+    decontamination,
+    filter_audit,
     language,
     licences,
     mixing,
@@ -22,6 +24,7 @@ from contrail.llm import (
     quality_rules,
     secret_scan,
     warc,
+    whitening,
 )
 from contrail.sources.tables import read_table
 
@@ -89,3 +92,26 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Class of near copies for every document."""
     return near_dups.near_duplicates(read_table(spark, root, "documents")).drop("text_hash")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each language, in every order of applying them."""
+    return filter_audit.audit(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words and items that every document shares with the benchmark."""
+    found = decontamination.benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on the four leading principal components of all, with unit variance."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))

@@ -22,7 +22,7 @@ from contrail.sources import archive as A
 from contrail.sources import audit
 from contrail.sources import messages as M
 from contrail.sources import snapshots as S
-from contrail.sources.tables import append_raw, ensure_table, load_folder, read_table, table_exists, to_raw_schema
+from contrail.sources.tables import LOAD_COLUMN, append_raw, ensure_table, load_folder, read_table, table_exists, to_raw_schema
 
 BATCH_PIPELINE = "batch_ingestion"
 # Files of every run, recorded before it writes anything.
@@ -64,25 +64,39 @@ class BatchRun:
     log_error: str | None
 
 
+# Ledger status of a planned file that was gone when its run was finished.
+MISSING = "MISSING"
+
+
 def pending_responses(spark: SparkSession, snapshots: DataFrame, ledger: str) -> DataFrame:
     """Landed responses not yet recorded as loaded in the ledger."""
     if not table_exists(spark, ledger):
         return snapshots
-    return snapshots.join(spark.read.parquet(ledger).select("landed_file"), "landed_file", "left_anti")
+    loaded = spark.read.parquet(ledger).where(F.col("status") != F.lit(MISSING))
+    return snapshots.join(loaded.select("landed_file"), "landed_file", "left_anti")
+
+
+def unfinished_files(spark: SparkSession, tables: BatchTables) -> DataFrame:
+    """``landed_file`` and ``run`` of the planned runs that have not written their ledger."""
+    planned = spark.read.schema(PLANNED).parquet(tables.planned)
+    if not table_exists(spark, tables.ledger):
+        return planned
+    finished = spark.read.parquet(tables.ledger).select(F.col(LOAD_COLUMN).alias("finished")).distinct()
+    return planned.join(finished, F.concat(F.lit(f"{BATCH_PIPELINE}-"), "run") == F.col("finished"), "left_anti")
 
 
 def run_id(pending: DataFrame) -> tuple[int, str]:
-    """Count and a stable id of a set of responses, from their file names alone.
+    """Count and a new id for a set of responses.
 
-    The same set of pending files always gets the same id, so a rerun after a
-    failure rewrites that run's folders instead of adding to them.
+    The id is recorded with the run's files before it loads them, so that a
+    rerun after a failure rewrites that run's folders instead of adding to them.
     """
     r = pending.agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("landed_file").cast("decimal(38,0)")).alias("h")
     ).first()
     n = int(r["n"])
     digest = int(r["h"] or 0) % (1 << 64)
-    return n, f"{n}_{digest:016x}"
+    return n, f"{n}_{digest:016x}_{uuid.uuid4().hex[:8]}"
 
 
 def _load_status(staged: DataFrame) -> DataFrame:
@@ -118,31 +132,38 @@ def run_batch_ingest(
     files, every sink overwrites the run's own folder, and the ledger is
     written last.  A run that failed part-way is finished first, with its own
     files and folders, whatever has landed since; so each response loads once.
-    A failing run adds a FAILED row to the activity log and raises its error.
-    ``now`` is the run's clock: the one ingestion timestamp of every row and
+    Files of it that have gone meanwhile are noted as missing, and load when
+    they land again.  A run that fails adds a FAILED row to the activity log;
+    the runs after it still load, then its error is raised.
+    ``now`` is the job's clock: the one ingestion timestamp of every row and
     the archive folder's name.  An archive failure is reported, not raised;
     a failed log write likewise.
     """
     configure(spark)
     now = now or audit.now_utc()
     ensure_tables(spark, tables)
-    pending = pending_responses(spark, snapshots, tables.ledger)
-    unfinished = pending_responses(spark, spark.read.schema(PLANNED).parquet(tables.planned), tables.ledger)
-    rid = unfinished.agg(F.min("run")).first()[0]
-    if rid is not None:
+    unfinished = unfinished_files(spark, tables)
+    runs = sorted(row["run"] for row in unfinished.select("run").distinct().collect())
+    pending = pending_responses(spark, snapshots, tables.ledger).join(unfinished, "landed_file", "left_anti")
+    loads, new_run = run_id(pending)
+    if loads:
+        pending.select("landed_file", F.lit(new_run).alias("run")).write.mode("append").parquet(tables.planned)
+        runs.append(new_run)
+    done = BatchRun(now, None, 0, tables, None, None)
+    failure = None
+    for rid in runs:
         files = spark.read.schema(PLANNED).parquet(tables.planned).where(F.col("run") == rid).select("landed_file")
-        errors = _load(spark, snapshots.join(files, "landed_file", "left_semi"), rid, tables, now, archive)
-        rest = run_batch_ingest(spark, snapshots, tables, now, archive)
-        return BatchRun(
-            now, rest.run_id or rid, rest.loads + files.count(), tables, rest.archive_error or errors[0], rest.log_error or errors[1]
+        try:
+            archive_error, log_error = _load(spark, snapshots, files, rid, tables, now, archive)
+        except Exception as exc:
+            failure = failure or exc
+            continue
+        done = BatchRun(
+            now, rid, done.loads + files.count(), tables, done.archive_error or archive_error, done.log_error or log_error
         )
-    loads, rid = run_id(pending)
-    if loads == 0:
-        return BatchRun(now, None, 0, tables, None, None)
-    pending.select("landed_file", F.lit(rid).alias("run")).write.mode("append").parquet(tables.planned)
-    planned = spark.read.schema(PLANNED).parquet(tables.planned).where(F.col("run") == rid).select("landed_file")
-    errors = _load(spark, snapshots.join(planned, "landed_file", "left_semi"), rid, tables, now, archive)
-    return BatchRun(now, rid, loads, tables, *errors)
+    if failure is not None:
+        raise failure
+    return done
 
 
 def ensure_tables(spark: SparkSession, tables: BatchTables) -> None:
@@ -153,11 +174,11 @@ def ensure_tables(spark: SparkSession, tables: BatchTables) -> None:
 
 
 def _load(
-    spark: SparkSession, pending: DataFrame, rid: str, tables: BatchTables, now: dt.datetime, archive: bool
+    spark: SparkSession, snapshots: DataFrame, files: DataFrame, rid: str, tables: BatchTables, now: dt.datetime, archive: bool
 ) -> tuple[str | None, str | None]:
     """Load one run's responses; a failure is logged and raised."""
     try:
-        return _write_run(spark, pending, rid, tables, now, archive)
+        return _write_run(spark, snapshots, files, rid, tables, now, archive)
     except Exception as exc:
         failed = load_folder(tables.activity_log, BATCH_PIPELINE, f"{rid}-failed-{uuid.uuid4().hex[:8]}")
         audit.append_log(audit.log_row(spark, BATCH_PIPELINE, 0, audit.FAILED, str(exc)), failed)
@@ -165,13 +186,14 @@ def _load(
 
 
 def _write_run(
-    spark: SparkSession, pending: DataFrame, rid: str, tables: BatchTables, now: dt.datetime, archive: bool
+    spark: SparkSession, snapshots: DataFrame, files: DataFrame, rid: str, tables: BatchTables, now: dt.datetime, archive: bool
 ) -> tuple[str | None, str | None]:
     """Write every table of one run; returns the errors of its archive and its log, if any."""
 
     def part(table: str) -> str:
         return load_folder(table, BATCH_PIPELINE, rid)
 
+    pending = snapshots.join(files, "landed_file", "left_semi")
     S.landed_loads(pending, now).write.mode("overwrite").parquet(part(tables.staging))
     staged = _load_status(spark.read.parquet(part(tables.staging)))
 
@@ -194,9 +216,9 @@ def _write_run(
         *audit.log_columns(BATCH_PIPELINE, F.col("record_count"), F.col("status"), F.col("error_message"))
     )
     log_error = audit.append_log(log_rows, part(tables.activity_log), mode="overwrite")
-    staged.select("landed_file", F.lit(now).cast("timestamp").alias("loaded_at"), "status").write.mode(
-        "overwrite"
-    ).parquet(part(tables.ledger))
+    gone = files.join(staged, "landed_file", "left_anti").withColumn("status", F.lit(MISSING))
+    ledger = staged.select("landed_file", "status").unionByName(gone)
+    ledger.withColumn("loaded_at", F.lit(now).cast("timestamp")).write.mode("overwrite").parquet(part(tables.ledger))
     return archive_error, log_error
 
 

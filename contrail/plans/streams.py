@@ -18,6 +18,7 @@ from contrail.plans.ingest import batch_ingest
 from contrail.schemas import ACTIVITY_LOG_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from contrail.session import configure, run_folder
 from contrail.sources.tables import current_version, read_current, read_or_empty, read_raw, table_path
+from contrail.streaming import bounded
 from contrail.streaming import ingest as I
 from contrail.streaming import producers as P
 from contrail.streaming import views as V
@@ -90,6 +91,14 @@ def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     return I.read_batches(spark, appended, RAW_SCHEMA)
 
 
+def stream_dedup_bounded(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed rows appended when their key is new to the stream's last hour; late ones are never lost."""
+    folder = run_folder(spark, "stream_dedup_bounded")
+    appended = f"{folder}/flights_raw"
+    _finish(bounded.start_bounded_ingest(_messages(spark, root), appended, f"{folder}/_checkpoint"))
+    return I.read_batches(spark, appended, bounded.APPENDED_SCHEMA)
+
+
 def _complete(spark: SparkSession, make_view, source: DataFrame, job: str) -> DataFrame:
     """Run a running view to completion; with no input at all, the view of an empty batch."""
     folder = run_folder(spark, job)

@@ -17,6 +17,8 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Quotes within a value are doubled, and a backslash stands for itself.
+    "escape": '"',
 }
 # On reading, an unquoted empty field is the parser's null value and a quoted
 # empty field its empty value.  Spark also maps any field equal to
@@ -29,6 +31,10 @@ CSV_READ_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+    # A quoted value may go over several lines.
+    "multiLine": "true",
+    "lineSep": "\n",
 }
 
 

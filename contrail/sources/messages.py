@@ -129,6 +129,16 @@ def classify(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("kind", kind)
 
 
+def _each_once(classified: DataFrame, records: Column) -> DataFrame:
+    """One row, ``r``, per record of each message, with its place in ``flight_index``.
+
+    Unwanted messages have null instead of records.  Filtering them out first
+    would copy the parsing into the filter, as would an inner explode.
+    """
+    rows = classified.select("message_id", "publish_time", F.posexplode_outer(records).alias("flight_index", "r"))
+    return rows.where(F.col("flight_index").isNotNull())
+
+
 def envelope_rows(classified: DataFrame, ts: Column, only_loadable: bool = True) -> DataFrame:
     """One raw row per flight of each envelope, with ``message_id`` and ``flight_index``.
 
@@ -136,8 +146,7 @@ def envelope_rows(classified: DataFrame, ts: Column, only_loadable: bool = True)
     country; otherwise every non-empty envelope is decoded as it is.
     """
     kinds = [ENVELOPE] if only_loadable else [ENVELOPE, MISSING_REQUIRED]
-    env = classified.where(F.col("kind").isin(kinds))
-    rows = env.select("message_id", "publish_time", F.posexplode("records").alias("flight_index", "r"))
+    rows = _each_once(classified, F.when(F.col("kind").isin(kinds), F.col("records")))
     return rows.select(
         "message_id",
         "publish_time",
@@ -150,13 +159,11 @@ def envelope_rows(classified: DataFrame, ts: Column, only_loadable: bool = True)
 
 def flat_rows(classified: DataFrame) -> DataFrame:
     """One raw row per flat message, read by name, with ``message_id``."""
-    flat = classified.where(F.col("kind") == F.lit(FLAT)).withColumn(
-        "flat_texts", F.from_json("data", text_schema(with_ingestion=True))
-    )
+    texts = F.from_json(F.when(F.col("kind") == F.lit(FLAT), F.col("data")), text_schema(with_ingestion=True))
+    flat = classified.withColumn("flat_texts", texts)
     record = report_struct(F.col("doc"), with_ingestion=True, texts=F.col("flat_texts"))
-    return flat.select("message_id", "publish_time", record.alias("r")).select(
-        "message_id", "publish_time", *[F.col(f"r.{c}").alias(c) for c in RAW_COLUMNS]
-    )
+    rows = _each_once(flat, F.when(F.col("kind") == F.lit(FLAT), F.array(record)))
+    return rows.select("message_id", "publish_time", *[F.col(f"r.{c}").alias(c) for c in RAW_COLUMNS])
 
 
 def flat_lacks_required() -> Column:

@@ -193,8 +193,12 @@ def write_first_wins_batch(
     batch_id: int,
     appended: str,
     existing: DataFrame,
+    stream: str,
 ) -> None:
-    """Append a micro-batch's rows whose key is new to ``existing`` and earlier batches."""
+    """Append a micro-batch's rows whose key is new to ``existing`` and to all that ``appended`` holds.
+
+    ``stream`` names the loader, so that several can feed one table.
+    """
     now = audit.now_utc()
     classified = M.classify(batch)
     rows = M.envelope_rows(classified, F.lit(now).cast("timestamp")).persist()
@@ -203,13 +207,13 @@ def write_first_wins_batch(
         stored = read_or_empty(spark, appended, RAW_SCHEMA)
         if LOAD_COLUMN in stored.columns:
             # A replayed batch must not find its own earlier attempt.
-            stored = stored.where(F.col(LOAD_COLUMN) != F.lit(f"{FIRST_WINS}-{batch_id}"))
+            stored = stored.where(F.col(LOAD_COLUMN) != F.lit(f"{stream}-{batch_id}"))
         earlier = stored.select(*RAW_COLUMNS)
         seen = _existing_keys(spark, existing.select(*RAW_COLUMNS).unionByName(earlier), first)
         new_keyed = first.join(seen, KEY, "left_anti")
         unkeyed = rows.where(F.col("time_position").isNull() | F.col("icao24").isNull()).select(*RAW_COLUMNS)
         out = new_keyed.select(*RAW_COLUMNS).unionByName(unkeyed)
-        out.write.mode("overwrite").parquet(load_folder(appended, FIRST_WINS, batch_id))
+        out.write.mode("overwrite").parquet(load_folder(appended, stream, batch_id))
     finally:
         first.unpersist()
         rows.unpersist()
@@ -223,10 +227,15 @@ def start_first_wins_ingest(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append streamed reports only when their key is new (first write wins)."""
+    """Append streamed reports only when their key is new (first write wins).
+
+    Streams that run at the same time do not see each other's open batches;
+    run those that may send the same keys one after another.
+    """
+    stream = stream_name(FIRST_WINS, checkpoint)
     writer = (
         deduplicated(messages)
-        .writeStream.foreachBatch(lambda df, bid: write_first_wins_batch(spark, df, bid, appended, existing))
+        .writeStream.foreachBatch(lambda df, bid: write_first_wins_batch(spark, df, bid, appended, existing, stream))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
     )

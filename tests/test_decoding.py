@@ -190,3 +190,40 @@ def test_failed_run_is_finished_before_new_responses(spark, scratch, monkeypatch
     ingest.run_batch_ingest(spark, both, tables)
     assert spark.read.parquet(tables.raw).count() == 3
     assert ingest.run_batch_ingest(spark, both, tables).loads == 0
+
+
+def test_rerun_ends_when_a_planned_response_has_gone(spark, scratch, monkeypatch):
+    tables = ingest.BatchTables.under(scratch)
+    landed = snaps(spark, [{"time": i, "states": [state()]} for i in range(3)])
+    files = sorted(row["landed_file"] for row in landed.select("landed_file").collect())
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest.audit, "log_columns", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ingest.run_batch_ingest(spark, landed.where(F.col("landed_file").isin(files[:2])), tables)
+    # One file of the failed run is moved away before the rerun, and comes back later.
+    assert ingest.run_batch_ingest(spark, landed.where(F.col("landed_file").isin(files[1:])), tables).loads == 3
+    assert spark.read.parquet(tables.raw).count() == 2
+    assert ingest.run_batch_ingest(spark, landed, tables).loads == 1
+    assert ingest.run_batch_ingest(spark, landed, tables).loads == 0
+    assert spark.read.parquet(tables.raw).count() == 3
+
+
+def test_a_run_that_keeps_failing_does_not_block_newer_responses(spark, scratch, monkeypatch):
+    tables = ingest.BatchTables.under(scratch)
+    landed = snaps(spark, [{"time": 1, "states": [state()]}, {"time": 2, "states": [state(), state()]}])
+    first = landed.where(F.col("landed_file") == landed.agg(F.min("landed_file")).first()[0])
+    write = ingest._write_run
+
+    def fails_for_one_file(spark, snapshots, files, *rest):
+        if files.join(first, "landed_file").count():
+            raise RuntimeError("a made-up response that no run can load")
+        return write(spark, snapshots, files, *rest)
+
+    monkeypatch.setattr(ingest, "_write_run", fails_for_one_file)
+    for snapshots in (first, landed):
+        with pytest.raises(RuntimeError, match="made-up response"):
+            ingest.run_batch_ingest(spark, snapshots, tables)
+    assert spark.read.parquet(tables.raw).count() == 2
+    monkeypatch.undo()
+    ingest.run_batch_ingest(spark, landed, tables)
+    assert spark.read.parquet(tables.raw).count() == 3

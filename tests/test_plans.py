@@ -50,3 +50,12 @@ def test_distinct_counts_pre_aggregate_on_group_and_aircraft(spark, root):
     assert re.search(r"Exchange hashpartitioning\(origin_country#\d+, icao24#\d+", plan)
     assert plan.count("HashAggregate") >= 4
 
+
+
+def test_each_message_is_parsed_once(spark, root):
+    from contrail.streaming import views
+
+    messages = spark.read.parquet(f"{root}/feed_messages.parquet")
+    for view in (views.envelope_decode, views.flat_decode, views.stream_hourly_traffic, views.stream_latest_positions):
+        plan = view(messages)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") + plan.count("parse_json") == 1, view.__name__

@@ -111,3 +111,12 @@ def test_failed_clean_refresh_logs_failure_and_keeps_table(spark, root, scratch)
     assert read_current(spark, f"{scratch}/cleaned").count() == before
     failed = spark.read.parquet(f"{scratch}/log").where("status = 'FAILED'").collect()
     assert [r["pipeline"] for r in failed] == ["data_cleaning_pipeline"]
+
+
+def test_csv_keeps_line_breaks_and_quotes(spark, scratch):
+    from contrail.sources.export import export_csv, read_csv
+
+    texts = ["a\nb", 'say "hi", then\r\nleave', "back\\slash", '\\"', "", None, " padded ", "a\rb"]
+    table = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    export_csv(table, f"{scratch}/csv")
+    assert sorted(read_csv(spark, f"{scratch}/csv", table.schema).collect()) == sorted(table.collect())

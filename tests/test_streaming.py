@@ -158,12 +158,15 @@ def test_batch_failed_midway_is_replayed_without_duplicates(spark, scratch, monk
     def crash_after_rows(batch, batch_id, tables):
         classified = I.M.classify(batch)
         rows = I.M.envelope_rows(classified, I.F.current_timestamp())
-        rows.select(*I.RAW_COLUMNS).write.mode("overwrite").parquet(I.batch_folder(tables.raw, batch_id))
+        rows.select(*I.RAW_COLUMNS).write.mode("overwrite").parquet(
+            I.load_folder(tables.raw, I.stream_name(I.SUBSCRIBER_PIPELINE, tables.checkpoint), batch_id)
+        )
         raise RuntimeError("lost the executor after the rows were written")
 
     monkeypatch.setattr(I, "write_envelope_batch", crash_after_rows)
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(StreamingQueryException, match="lost the executor"):
         _run(spark, landing, tables)
+    assert spark.read.parquet(tables.raw).count() == 3
     monkeypatch.setattr(I, "write_envelope_batch", original)
     assert _run(spark, landing, tables).count() == 3
     log = spark.read.parquet(tables.activity_log).collect()
@@ -218,3 +221,13 @@ def test_batch_and_stream_loaders_share_tables(spark, scratch):
     ingest.run_batch_ingest(spark, snaps(spark, [{"time": 1, "states": [state()]}]), batch)
     assert spark.read.parquet(batch.raw).count() == 2
     assert spark.read.parquet(batch.activity_log).where("status = 'SUCCESS'").count() == 2
+
+
+def test_two_first_write_streams_feed_one_table(spark, scratch):
+    none = spark.createDataFrame([], RAW_SCHEMA)
+    for name, flights in {"a": ["k1", "k2"], "b": ["k2", "k3"]}.items():
+        land(spark, f"{scratch}/{name}", "m", [("1", envelope(*[dict(FLIGHT, icao24=k, callsign=name) for k in flights]))])
+        messages = spark.readStream.schema(SCHEMA).parquet(f"{scratch}/{name}/*")
+        I.start_first_wins_ingest(spark, messages, none, f"{scratch}/appended", f"{scratch}/ck-{name}").awaitTermination()
+    got = sorted((r["icao24"], r["callsign"]) for r in I.read_batches(spark, f"{scratch}/appended", RAW_SCHEMA).collect())
+    assert got == [("k1", "a"), ("k2", "a"), ("k3", "b")]

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import analytics, flights
-from contrail.plans.cleaning import airborne_valid, latest_per_key, merge_refresh, raw_reports
+from contrail.operators import airspace, analytics, flights, tracks
+from contrail.plans.cleaning import airborne_valid, clean_flights, latest_per_key, merge_refresh, raw_reports
+from contrail.session import run_folder
 
 
 def top_countries(spark: SparkSession, root: str) -> DataFrame:
@@ -96,3 +97,25 @@ def route_traffic(spark: SparkSession, root: str) -> DataFrame:
 def close_encounters(spark: SparkSession, root: str) -> DataFrame:
     """Airborne aircraft that came closer to each other than the usual separation."""
     return flights.close_encounters(latest_per_key(spark, root))
+
+
+def positions_on_the_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Where every flying aircraft was at each full hour."""
+    return airspace.positions_on_the_hour(latest_per_key(spark, root))
+
+
+def congestion_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Areas of the sky with much more traffic than usual."""
+    return airspace.congestion_areas(airborne_valid(spark, root))
+
+
+def aircraft_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct aircraft per region over every run of days, from stored daily summaries."""
+    stored = f"{run_folder(spark, 'aircraft_by_period')}/daily_aircraft"
+    airspace.daily_aircraft(airborne_valid(spark, root)).write.partitionBy("day").parquet(stored)
+    return airspace.aircraft_by_period(spark.read.parquet(stored))
+
+
+def aircraft_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks of single aircraft, told apart where several share an address."""
+    return tracks.aircraft_tracks(clean_flights(spark, root), run_folder(spark, "aircraft_tracks"))

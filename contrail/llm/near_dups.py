@@ -10,9 +10,9 @@ band of their signatures become candidates; candidates are verified on their
 whole texts.  No bucket of candidates is paired with itself: its members are
 compared with a leader.  Buckets that then still hold nodes of different
 classes go on, and new leaders are drawn from outside their largest class, so
-that a few strangers among many copies are settled in one pass.  Members whose
-distances from the first leader differ too much to be near copies are not
-compared.
+that a few strangers among many copies are settled in one pass.  Texts that
+merely share a passage part on a sketch, one bit for each of many registers,
+before they become pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm import text as tx
@@ -31,13 +31,17 @@ from contrail.llm.tables import saved, text_identity
 WIDTH = 5
 SIMILARITY = 0.8
 ROUNDING = 1e-9
-# One minus the similarity is a metric: near copies are about equally far from any third text.
-FARTHEST = 1 - SIMILARITY + 2 * ROUNDING
-BANDS, ROWS = 24, 5  # a pair at similarity 0.8 shares a band with probability 0.9999
+BANDS, ROWS = 26, 5  # a pair at similarity 0.8 shares a band with probability 0.9999
+# Bits of the sketch, and how many may differ.  At similarity 0.8 a tenth differs; more than this
+# differ in one pair of ten thousand.  Texts that share a third are as close in one pair of a thousand.
+SKETCH_BITS, MOST_DIFFERENT = 128, 27
 PAIRS_PER_TASK = 2000
 LEADERS = 16  # leaders of each unfinished bucket in the second pass; every later pass takes four times as many
 
 
+SKETCH = [f"sketch_{i}" for i in range(SKETCH_BITS // 64)]
+
+
 def signatures(values: np.ndarray, owner: np.ndarray, weight: np.ndarray, count: int, size: int) -> np.ndarray:
     """ProbMinHash signatures of ``count`` weighted sets, ``size`` values each.
 
@@ -118,6 +122,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             band = np.zeros((len(part), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for row in range(ROWS):
                 band = tx.mix(band * np.uint64(0xD1342543DE82EF95) + found[:, :, row])
+            bits = np.packbits((tx.mix(found.reshape(len(part), -1)[:, :SKETCH_BITS]) & np.uint64(1)).astype(bool), axis=1)
             empty = np.diff(bounds) == 0
             keys = tx.sequence_keys(words, bounds).tobytes()
             yield pa.RecordBatch.from_arrays(
@@ -128,8 +133,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.ListArray.from_arrays(
                         pa.array(np.arange(len(part) + 1) * BANDS, pa.int32()), pa.array(band.reshape(-1).view(np.int64))
                     ),
+                    *[pa.array(side) for side in bits.view(np.int64).T.copy()],
                 ],
-                ["doc_id", "text_hash", "words_key", "bands"],
+                ["doc_id", "text_hash", "words_key", "bands", *SKETCH],
             )
 
 
@@ -160,7 +166,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     rows = saved(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_identity().alias("text_hash"), "text").mapInArrow(
-            _describe, "doc_id long, text_hash long, words_key binary, bands array<long>"
+            _describe, "doc_id long, text_hash long, words_key binary, bands array<long>, " + ", ".join(f"{c} long" for c in SKETCH)
         ),
         "signatures",
     )
@@ -170,9 +176,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(
             F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first"),
             F.first("bands").alias("bands"),
+            *[F.first(side).alias(side) for side in SKETCH],
             F.count("*").alias("rows"),
         )
-        .select("words_key", "first.doc_id", "first.text_hash", "bands", "rows")
+        .select("words_key", "first.doc_id", "first.text_hash", "bands", *SKETCH, "rows")
         .withColumn("node", F.monotonically_increasing_id()),
         "nodes",
         2 * rows.count(),
@@ -192,7 +199,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         count,
     )
     members = saved(classes.select("words_key", "component").join(named, "component").drop("component"), "members", count)
-    return rows.drop("bands").join(members, "words_key", "left").select(
+    return rows.drop("bands", *SKETCH).join(members, "words_key", "left").select(
         "doc_id",
         "text_hash",
         F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
@@ -206,7 +213,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def _link(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Component of every node that is a near copy of another: ``node``, ``component``."""
-    members = nodes.select("node", F.explode("bands").alias("band"))
+    members = nodes.select("node", *SKETCH, F.explode("bands").alias("band"))
     shared = saved(members.groupBy("band").agg(F.count("*").alias("held")).where("held > 1"), "buckets", BANDS * nodes.count())
     members = saved(members.join(shared, "band"), "candidates", BANDS * nodes.count())
     count = members.count()
@@ -217,13 +224,12 @@ def _link(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     reach = members.groupBy("node").agg(F.sum("held").alias("reach"))
     leaders = members.join(reach, "node").groupBy("band").agg(F.max(F.struct("reach", "node")).alias("first"))
     leaders = leaders.select("band", F.col("first.node").alias("leader"), F.col("first.node").alias("led"))
-    leaders = saved(leaders, "leaders", count)
+    leaders = saved(leaders.join(nodes.select(F.col("node").alias("leader"), *_of_leader()), "leader"), "leaders", count)
+    different = sum(F.bit_count(F.col(side).bitwiseXOR(F.col(f"leader_{side}"))) for side in SKETCH)
     while True:
-        met = members.join(leaders, "band").where("component <> led")
-        if grouped is not None:
-            met = met.where(F.abs(F.col("far") - F.col("leader_far")) <= FARTHEST)
-        met = met.select("band", "node", F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b"))
-        pairs = met.select("a", "b").distinct()
+        met = members.join(leaders, "band").where((F.col("component") != F.col("led")) & (different <= MOST_DIFFERENT))
+        met = met.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b"))
+        pairs = met.distinct()
         pairs = saved(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs", count)
         compared = pairs if compared is None else compared.union(pairs)
         verified = (
@@ -234,18 +240,15 @@ def _link(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         )
         verified = saved(verified, "verified")
         alike = verified.where(F.col("similarity") >= SIMILARITY - ROUNDING).select("a", "b")
-        if grouped is None:
-            # Each member's distance from the first leader tells later which others can be close to it.
-            members = met.join(verified, ["a", "b"]).select("band", "node", (1 - F.col("similarity")).alias("far"))
         if grouped is None or not alike.isEmpty():
             known = alike if grouped is None else alike.union(grouped.toDF("a", "b"))
             grouped = saved(connected_components(known), "components", count)
         # A leader has met its whole bucket; what is left are pairs of other members in different classes.
-        members = members.select("band", "node", "far").join(
+        members = members.select("band", "node", *SKETCH).join(
             leaders.select("band", F.col("leader").alias("node")), ["band", "node"], "left_anti"
         )
         members = members.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        members = saved(members.select("band", "node", "far", "component"), "candidates", count)
+        members = saved(members.select("band", "node", *SKETCH, "component"), "candidates", count)
         open_buckets = (
             members.groupBy("band", "component")
             .agg(F.count("*").alias("held"))
@@ -261,11 +264,16 @@ def _link(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         count = members.count()
         chance = F.pmod(F.xxhash64("node", F.lit(wanted)), F.lit(1 << 30)) / F.lit(1 << 30)
         leaders = members.where((F.col("component") != F.col("largest")) & (chance < F.lit(wanted) / F.col("others")))
-        leaders = saved(leaders.select("band", F.col("node").alias("leader"), F.col("far").alias("leader_far"), F.col("component").alias("led")), "leaders", count)
-        members = members.select("band", "node", "far", "component")
+        leaders = leaders.select("band", F.col("node").alias("leader"), F.col("component").alias("led"), *_of_leader())
+        leaders = saved(leaders, "leaders", count)
+        members = members.select("band", "node", *SKETCH, "component")
         wanted *= 4
 
 
+def _of_leader() -> list[Column]:
+    return [F.col(side).alias(f"leader_{side}") for side in SKETCH]
+
+
 def _weighted_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
     """The weighted shingles of each wanted node's whole text: ``node``, ``shingles``, ``weights``."""
     places = saved(nodes.join(wanted, "node").select("node", "doc_id", "text_hash"), "places", nodes.count())

@@ -3,14 +3,16 @@
 The corpus is summed into cells of equal source, language and topic.  The
 cells' token weights are raked (iterative proportional fitting): scaled to the
 target of each source, then of each language, then of each topic, again and
-again until no scale moves.  No target or weight exceeds the tokens there are;
+again until no weight moves.  No target or weight exceeds the tokens there are;
 what one value or cell cannot give is shared among those that still have room.
 A document's chance to be sampled is its cell's weight over the cell's tokens.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.tables import saved
@@ -25,7 +27,11 @@ TOPICS = {
 FRACTION = 0.8  # of all tokens, to be sampled
 TEMPER = 0.7  # without stated shares, a value's share goes with its tokens to this power
 TOLERANCE = 1e-3
-MAX_ROUNDS = 25
+# Rounds in one job, and after how many to give up on targets that contradict each other.
+ROUNDS_AT_ONCE, MOST_ROUNDS = 5, 200
+CELLS_PER_TASK = 1_000_000
+
+log = logging.getLogger(__name__)
 
 
 def topic_of(text: Column) -> Column:
@@ -39,7 +45,7 @@ def topic_of(text: Column) -> Column:
 def _described(docs: DataFrame) -> DataFrame:
     """Text replaced by its tokens and topic; a missing source or language is a value of its own."""
     text = F.col("text")
-    tokens = F.when(F.trim(text) != "", F.size(F.split(F.trim(text), r"\s+"))).otherwise(0)
+    tokens = F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
     return docs.select(
         "doc_id",
         *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in DIMENSIONS[:2]],
@@ -93,19 +99,26 @@ def rake(cells: DataFrame, shares: dict[str, dict[str, float]], fraction: float)
     cells = cells.withColumn("room", F.when(wanted, F.col("tokens")).otherwise(0))
     held, room, rows = cells.agg(F.sum("tokens"), F.sum("room"), F.count("*")).first()
     total = min(fraction * (held or 0), room or 0)
-    targets = {name: _target(cells, name, shares.get(name), total, rows) for name in DIMENSIONS}
     cells = cells.withColumn("weight", F.col("room") * F.lit(float(fraction)))
-    for _ in range(MAX_ROUNDS):
-        before = cells.withColumn("before", F.col("weight"))
-        for name, target in targets.items():
-            held = before.groupBy(name).agg(F.sum("weight").alias("held")).join(target, name)
-            scale = held.select(name, _ratio("target", "held").alias("scale"))
-            before = before.join(scale, name).withColumn("weight", F.least(F.col("weight") * F.col("scale"), F.col("room"))).drop("scale")
-        cells = saved(before, "cells", rows)
+    targets = [_target(cells, name, shares.get(name), total, rows).withColumnRenamed("target", f"target_{name}") for name in DIMENSIONS]
+    for name, target in zip(DIMENSIONS, targets, strict=True):
+        cells = cells.join(target, name)
+    cells = saved(cells, "cells", rows)
+    for _ in range(0, MOST_ROUNDS, ROUNDS_AT_ONCE):
+        # In one task, as long as that can hold them, the sums need no shuffle.
+        cells = cells.coalesce(1 + rows // CELLS_PER_TASK)
+        for _ in range(ROUNDS_AT_ONCE):
+            cells = cells.withColumn("before", F.col("weight"))
+            for name in DIMENSIONS:
+                cells = cells.withColumn("held", F.sum("weight").over(Window.partitionBy(name)))
+                cells = cells.withColumn("weight", F.least(F.col("weight") * _ratio(f"target_{name}", "held"), F.col("room")))
+        cells = saved(cells, "cells", rows)
         moved = cells.agg(F.sum(F.abs(F.col("weight") - F.col("before")))).first()[0] or 0.0
-        cells = cells.drop("before")
         if moved <= TOLERANCE * total:
             break
+    else:
+        log.warning("the target shares contradict each other: %.2g of all tokens still move after %d rounds", moved / total, MOST_ROUNDS)
+    cells = cells.select(*DIMENSIONS, "tokens", "room", "weight")
     level = _level(cells, "weight", "room", total)
     return cells.withColumn("weight", F.least(F.col("weight") * F.lit(level), F.col("room"))).drop("room")
 
@@ -147,4 +160,4 @@ def sample(docs: DataFrame, shares: dict[str, dict[str, float]] | None = None, f
     for name in DIMENSIONS[:2]:
         same &= F.coalesce(docs[name].cast("string"), F.lit("")) == rates[f"__{name}"]
     draw = F.pmod(F.xxhash64(docs["doc_id"], docs["text"]), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return docs.where(F.trim("text") != "").join(rates, same & (draw < rates["__rate"]), "left_semi")
+    return docs.where(F.col("text").rlike(r"\S")).join(rates, same & (draw < rates["__rate"]), "left_semi")

@@ -5,7 +5,6 @@ import math
 import random
 from collections import Counter
 
-
 from contrail.operators import airspace, tracks
 from tests.test_flights import SCHEMA, START, km, reports
 

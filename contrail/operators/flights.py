@@ -36,6 +36,11 @@ def _seconds(time: Column) -> Column:
     return F.unix_micros(time) / F.lit(1e6)
 
 
+def chunk_of(time: Column) -> Column:
+    """Number of the half-hour chunk that a time lies in."""
+    return F.floor(_seconds(time) / LONGEST_GAP_S)
+
+
 def flight_legs(latest: DataFrame) -> DataFrame:
     """One row per flight: consecutive airborne reports with no gap above 30 minutes.
 
@@ -50,7 +55,7 @@ def flight_legs(latest: DataFrame) -> DataFrame:
     ).select(
         "icao24",
         "on_ground",
-        F.floor(_seconds(F.col("time_position")) / LONGEST_GAP_S).alias("chunk"),
+        chunk_of(F.col("time_position")).alias("chunk"),
         F.struct("time_position", "longitude", "latitude", "geographic_region").alias("at"),
         F.when(F.col("callsign") != "", F.struct("time_position", "callsign")).alias("named"),
     )

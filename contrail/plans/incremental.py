@@ -2,9 +2,8 @@
 
 The stored table is split by the UTC day of the reports.  A step takes the
 reports that landed on one day, cleans them, and merges them with the stored
-days that they report on; all other days stay as they are.  A version of the
-table is a small list saying which step wrote each day's current files.  It is
-written last, so a step that breaks off changes nothing, and is simply repeated.
+days that they report on; all other days stay as they are.  A step that breaks
+off changes nothing, and is simply repeated (``sources.parts``).
 """
 
 from __future__ import annotations
@@ -21,7 +20,8 @@ from contrail.plans.refresh import DEDUPLICATE_PIPELINE, FAILED_PIPELINE, TRANSF
 from contrail.schemas import CLEANED_SCHEMA
 from contrail.session import configure, run_folder
 from contrail.sources import audit
-from contrail.sources.tables import VERSION_PREFIX, current_version, load_folder, read_raw, replace_table
+from contrail.sources.parts import PartTable
+from contrail.sources.tables import load_folder, read_raw
 
 STORED_SCHEMA = StructType(CLEANED_SCHEMA.fields + [StructField("landed_on", DateType()), StructField("refreshed_on", DateType())])
 _PART = "report_day"
@@ -40,22 +40,13 @@ class CleanedTables:
     def under(cls, folder: str) -> "CleanedTables":
         return cls(f"{folder}/flights_cleaned", f"{folder}/flights_cleaned_versions", f"{folder}/activity_log")
 
-
-def _files(spark: SparkSession, tables: CleanedTables) -> dict[str, str]:
-    """Current folder of every stored day; a few entries a day of traffic."""
-    version = current_version(spark, tables.versions)
-    if version is None:
-        return {}
-    return {row[_PART]: f"{tables.data}/step={row['step']}/{_PART}={row[_PART]}" for row in spark.read.parquet(version).collect()}
-
-
-def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
-    return spark.read.schema(STORED_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], STORED_SCHEMA)
+    def parts(self) -> PartTable:
+        return PartTable(self.data, self.versions, _PART)
 
 
 def read_cleaned(spark: SparkSession, tables: CleanedTables) -> DataFrame:
     """The cleaned table as the last finished step left it."""
-    return _read(spark, list(_files(spark, tables).values()))
+    return tables.parts().read(spark, STORED_SCHEMA)
 
 
 def refresh_day(spark: SparkSession, landed: DataFrame, day: dt.date, tables: CleanedTables) -> bool:
@@ -65,8 +56,8 @@ def refresh_day(spark: SparkSession, landed: DataFrame, day: dt.date, tables: Cl
     time refresh nothing and are kept apart, so they are never read again.
     """
     step = f"{day:%Y%m%d}"
-    done = current_version(spark, tables.versions)
-    if done is not None and done.rsplit(VERSION_PREFIX, 1)[-1] >= step:
+    done = tables.parts().last_step(spark)
+    if done is not None and done >= step:
         return False
     try:
         added, updated = _write_step(spark, landed, day, step, tables)
@@ -77,24 +68,16 @@ def refresh_day(spark: SparkSession, landed: DataFrame, day: dt.date, tables: Cl
         audit.log_row(spark, DEDUPLICATE_PIPELINE, updated, audit.SUCCESS)
     )
     audit.append_log(log, load_folder(tables.activity_log, "cleaning", step), mode="overwrite")
-    files = {part: folder.split("/step=")[-1].split("/")[0] for part, folder in _files(spark, tables).items()}
-    files |= {part: step for part in _written(spark, tables, step)}
-    version = spark.createDataFrame(sorted(files.items()), f"{_PART} string, step string").coalesce(1)
-    replace_table(version, tables.versions, step, mode="overwrite")
+    tables.parts().commit(spark, step)
     return True
 
 
-def _written(spark: SparkSession, tables: CleanedTables, step: str) -> list[str]:
-    rows = spark.read.schema(f"{_PART} string").option("basePath", f"{tables.data}/step={step}").parquet(f"{tables.data}/step={step}")
-    return [row[0] for row in rows.distinct().collect()]
-
-
 def _write_step(spark: SparkSession, landed: DataFrame, day: dt.date, step: str, tables: CleanedTables) -> tuple[int, int]:
     """Write the days that the step touches, whole; how many rows it added and how many it changed."""
     part = F.coalesce(F.date_format("time_position", "yyyyMMdd"), F.lit(f"none-{step}"))
     new = cleaning.clean_flights(landed).withColumns({"landed_on": F.lit(day), "refreshed_on": F.lit(None).cast("date")})
     touched = {row[0] for row in new.select(part).distinct().collect()}
-    stored = _read(spark, [folder for name, folder in _files(spark, tables).items() if name in touched])
+    stored = tables.parts().read(spark, STORED_SCHEMA, touched)
     merged = dedup.merge_refresh(stored.unionByName(new), flag_column=_CHANGED)
     later = F.col(_CHANGED) & (F.col("landed_on") < F.lit(day))
     merged = merged.withColumns({"refreshed_on": F.when(later, F.lit(day)).otherwise(F.col("refreshed_on")), _PART: part})
@@ -102,7 +85,7 @@ def _write_step(spark: SparkSession, landed: DataFrame, day: dt.date, step: str,
     merged = merged.observe(
         seen, F.count_if(F.col("landed_on") == F.lit(day)).alias("added"), F.count_if(F.col(_CHANGED)).alias("updated")
     )
-    merged.select(*STORED_SCHEMA.fieldNames(), _PART).write.mode("overwrite").partitionBy(_PART).parquet(f"{tables.data}/step={step}")
+    tables.parts().write(merged.select(*STORED_SCHEMA.fieldNames(), _PART), step)
     return int(seen.get["added"]), int(seen.get["updated"])
 
 

@@ -18,7 +18,7 @@ from contrail.plans.ingest import batch_ingest
 from contrail.schemas import ACTIVITY_LOG_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from contrail.session import configure, run_folder
 from contrail.sources.tables import current_version, read_current, read_or_empty, read_raw, table_path
-from contrail.streaming import bounded
+from contrail.streaming import bounded, live
 from contrail.streaming import ingest as I
 from contrail.streaming import producers as P
 from contrail.streaming import views as V
@@ -99,6 +99,20 @@ def stream_dedup_bounded(spark: SparkSession, root: str) -> DataFrame:
     return I.read_batches(spark, appended, bounded.APPENDED_SCHEMA)
 
 
+def live_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Every flight of the message feed, kept current while the stream ran."""
+    tables = live.LiveTables.under(run_folder(spark, "live_flights"))
+    _finish(live.start_live_flights(_messages(spark, root), tables))
+    return live.read_flights(spark, tables)
+
+
+def live_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Every alert raised over the message feed: two aircraft closer than the usual separation."""
+    tables = live.LiveTables.under(run_folder(spark, "live_encounters"))
+    _finish(live.start_live_encounters(_messages(spark, root), tables))
+    return live.read_encounters(spark, tables)
+
+
 def _complete(spark: SparkSession, make_view, source: DataFrame, job: str) -> DataFrame:
     """Run a running view to completion; with no input at all, the view of an empty batch."""
     folder = run_folder(spark, job)

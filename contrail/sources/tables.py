@@ -54,6 +54,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if it does not exist."""
+    p, fs = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()] if fs.exists(p) else []
+
+
 def ensure_table(spark: SparkSession, path: str, schema) -> None:
     """Create an empty Parquet table with ``schema`` at ``path`` if none exists."""
     if not table_exists(spark, path):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import cleaning, dedup
 from contrail.plans import incremental
+from contrail.sources import parts
 from tests.rows import BASE, frame, report
 
 
@@ -30,7 +31,7 @@ def test_steps_equal_a_full_rebuild(spark, scratch, monkeypatch):
 
     # The next step writes its rows and then breaks off.
     with monkeypatch.context() as patch:
-        patch.setattr(incremental, "replace_table", lambda *a, **b: 1 / 0)
+        patch.setattr(parts, "replace_table", lambda *a, **b: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             incremental.refresh_landed(spark, raw, tables)
     assert incremental.read_cleaned(spark, tables).count() == 5

@@ -11,9 +11,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import anomaly, cleaning, congestion, ingest, refresh, streams
+from contrail.plans import anomaly, cleaning, congestion, incremental, ingest, loads, refresh, streams
 
-PLAN_MODULES = (cleaning, congestion, anomaly, ingest, streams, refresh)
+PLAN_MODULES = (cleaning, congestion, anomaly, ingest, streams, loads, refresh, incremental)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

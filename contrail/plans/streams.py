@@ -50,9 +50,11 @@ def _responses(spark: SparkSession, root: str) -> DataFrame:
     return landed_stream(spark, table_path(root, "snapshots"))
 
 
-def run_envelope_ingest(spark: SparkSession, root: str, job: str = "stream_ingest") -> I.StreamTables:
-    """Run the envelope subscriber over all landed messages; where it wrote."""
-    tables = I.StreamTables.under(run_folder(spark, job))
+def run_envelope_ingest(
+    spark: SparkSession, root: str, job: str = "stream_ingest", tables: I.StreamTables | None = None
+) -> I.StreamTables:
+    """Run the envelope subscriber over all landed messages; where it wrote (by default, new tables)."""
+    tables = tables or I.StreamTables.under(run_folder(spark, job))
     _finish(I.start_envelope_ingest(_messages(spark, root), tables))
     return tables
 

@@ -29,6 +29,8 @@ MAX_ITERATIONS = 20
 TOP_ANOMALIES_LIMIT = 50
 SPEED_BIN_MS = 25
 ALTITUDE_BIN_M = 1000
+# Stands for the deviation of a feature that did not vary in training, so that it adds no distance.
+UNVARYING = 1e300
 
 DISTANCE_TYPE = ArrayType(
     StructType([StructField("centroid_id", LongType(), True), StructField("distance", DoubleType(), True)])
@@ -201,6 +203,25 @@ def region_anomaly_summary(features: DataFrame, model: AnomalyModel) -> DataFram
     )
 
 
+def cluster_drift(features: DataFrame, model: AnomalyModel) -> DataFrame:
+    """Every cluster's centre in original units, its reports and their mean score.
+
+    A cluster that no report is nearest to has a count of 0 and no score.
+    """
+    centers = [
+        (cid, *[mean + value * dev for mean, value, dev in zip(model.means, center, model.stddevs)])
+        for cid, center in zip(model.centroid_ids, model.centers)
+    ]
+    names = [f"center_{feature}" for feature in model.features]
+    clusters = features.sparkSession.createDataFrame(centers, "centroid_id long, " + ", ".join(f"{name} double" for name in names))
+    nearest = score(features, model).groupBy("centroid_id").agg(
+        F.count(F.lit(1)).alias("report_count"), F.avg("anomaly_score").alias("avg_anomaly_score")
+    )
+    return clusters.join(nearest, "centroid_id", "left").select(
+        "centroid_id", *names, F.coalesce("report_count", F.lit(0).cast("long")).alias("report_count"), "avg_anomaly_score"
+    )
+
+
 def centroids(model_table: DataFrame) -> DataFrame:
     """Cluster centres in original units, rounded to 2 places, one row per cluster and feature."""
     return model_table.select(
@@ -288,11 +309,16 @@ def train(
     try:
         stats = {r["feature"]: (r["feature_mean"], r["feature_stddev"]) for r in feature_statistics(raw).collect()}
         means = tuple(float(stats[f][0]) for f in FEATURES)
-        stds = tuple(float(stats[f][1]) if stats[f][1] else 1.0 for f in FEATURES)
+        stds = tuple(float(stats[f][1]) if stats[f][1] else UNVARYING for f in FEATURES)
         base = AnomalyModel(tuple(FEATURES), means, stds, (), ())
         z = raw.select(*[standardized(base, f).alias(f) for f in FEATURES])
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="z").transform(z).select("z")
-        fitted = KMeans(k=k, maxIter=max_iterations, seed=seed, featuresCol="z", initMode="k-means||").fit(vectors)
+        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="z")
+        kmeans = KMeans(k=k, maxIter=max_iterations, seed=seed, featuresCol="z", initMode="k-means||")
+        fitted = kmeans.fit(vectors.transform(z).select("z"))
+        if len(fitted.clusterCenters()) < k:
+            # Few distinct points can leave the start short of centres; then each distinct point is drawn at most once.
+            distinct = vectors.transform(z.groupBy(*FEATURES).count())
+            fitted = kmeans.setInitMode("random").setWeightCol("count").fit(distinct)
     finally:
         raw.unpersist()
     centers = sorted(tuple(float(x) for x in c) for c in fitted.clusterCenters())

@@ -6,17 +6,35 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import anomaly
 from contrail.plans.cleaning import feature_rows
-from contrail.session import configure, workspace
-from contrail.sources.tables import read_table, replace_table
+from contrail.schemas import FEATURES
+from contrail.session import configure, run_folder, workspace
+from contrail.sources.tables import read_current, read_or_empty, read_table, replace_table
 
+# Which model the scoring jobs use: ``landed`` (the table among the landed ones, the
+# default) or ``trained`` (the newest that a training job stored).
+MODEL_CONF = "contrail.anomaly.model"
+DRIFT_COLUMNS = (
+    "report_day date, centroid_id long, center_velocity double, center_baro_altitude double, "
+    "center_vertical_rate double, report_count long, avg_anomaly_score double"
+)
 
-def stored_model(spark: SparkSession, root: str) -> anomaly.AnomalyModel:
-    """The model stored in ``anomaly_model`` under ``root``."""
+
+def _model_table(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the model that scoring jobs use; the session's setting ``MODEL_CONF`` chooses it."""
     configure(spark)
-    return anomaly.AnomalyModel.from_table(read_table(spark, root, "anomaly_model"))
+    choice = spark.conf.get(MODEL_CONF, "landed")
+    if choice not in ("landed", "trained"):
+        raise ValueError(f"{MODEL_CONF} must be 'landed' or 'trained', not {choice!r}")
+    return read_current(spark, model_table_root(spark)) if choice == "trained" else read_table(spark, root, "anomaly_model")
+
+
+def stored_model(spark: SparkSession, root: str) -> anomaly.AnomalyModel:
+    """The model that scoring jobs use."""
+    return anomaly.AnomalyModel.from_table(_model_table(spark, root))
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
@@ -39,10 +57,10 @@ def kmeans_train(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(_store(spark, anomaly.train(feature_rows(spark, root))))
 
 
-def _store(spark: SparkSession, model: anomaly.AnomalyModel) -> str:
-    """Write ``model`` as the newest version of the stored model; returns its folder."""
+def _store(spark: SparkSession, model: anomaly.AnomalyModel, table: str | None = None) -> str:
+    """Write ``model`` as the newest version of a model table, by default the scoring jobs'; returns its folder."""
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S_%f") + "_" + uuid.uuid4().hex[:8]
-    return replace_table(model.to_table(spark).coalesce(1), model_table_root(spark), version)
+    return replace_table(model.to_table(spark).coalesce(1), table or model_table_root(spark), version)
 
 
 def anomaly_retrain(spark: SparkSession, root: str) -> DataFrame:
@@ -63,10 +81,50 @@ def anomaly_retrain(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def anomaly_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each day's behaviour lies from a model of all earlier days."""
+    return daily_drift(feature_rows(spark, root), run_folder(spark, "anomaly_drift"))
+
+
+def daily_drift(reports: DataFrame, folder: str) -> DataFrame:
+    """Retrain on all earlier days, store the day's model, and score the day with it; one day after the other.
+
+    ``reports`` needs ``time_position`` and the model features; reports
+    without a time take no part.  Returns one row per scored day (UTC) and
+    cluster.  A day is left out while fewer than five distinct reports lie
+    before it.  Each day's model becomes a version of its own table, beside
+    the scoring jobs' model (``day_model_root``); these get a model of all
+    days at the end.  Steps are kept in ``folder``, which must be new.
+    """
+    spark = reports.sparkSession
+    rows = reports.where("time_position is not null").select(F.to_date("time_position").alias("report_day"), *FEATURES)
+    # By range, so that a day of any size is spread over tasks and each task writes few files.
+    rows.repartitionByRange("report_day", *FEATURES).write.partitionBy("report_day").parquet(f"{folder}/features")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/features")
+    days = [row["report_day"] for row in stored.select("report_day").distinct().orderBy("report_day").collect()]
+    enough = False
+    for day in days:
+        earlier = stored.where(F.col("report_day") < F.lit(day))
+        enough = enough or earlier.select(*FEATURES).distinct().limit(anomaly.DEFAULT_K).count() == anomaly.DEFAULT_K
+        if enough:
+            model = anomaly.train(earlier)
+            _store(spark, model, day_model_root(spark, day))
+            today = anomaly.cluster_drift(stored.where(F.col("report_day") == F.lit(day)), model)
+            today.coalesce(1).write.parquet(f"{folder}/drift/report_day={day}")
+    if days:
+        _store(spark, anomaly.train(stored))
+    drift = read_or_empty(spark, f"{folder}/drift", DRIFT_COLUMNS)
+    return drift.select("report_day", *[name for name in drift.columns if name != "report_day"])
+
+
+def day_model_root(spark: SparkSession, day: dt.date) -> str:
+    """Where the models that scored ``day`` are stored: a versioned table of its own."""
+    return f"{model_table_root(spark)}_by_day/report_day={day}"
+
+
 def kmeans_centroids(spark: SparkSession, root: str) -> DataFrame:
     """The stored model's centres in original units."""
-    configure(spark)
-    return anomaly.centroids(read_table(spark, root, "anomaly_model").dropDuplicates())
+    return anomaly.centroids(_model_table(spark, root).dropDuplicates())
 
 
 def kmeans_predict(spark: SparkSession, root: str) -> DataFrame:

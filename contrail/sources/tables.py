@@ -48,6 +48,12 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of its file system, by default the cluster's."""
+    p, fs = _fs(spark, path)
+    return str(fs.makeQualified(p).toString())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a table (file or folder) exists at ``path``."""
     p, fs = _fs(spark, path)

@@ -1,11 +1,15 @@
 """Scoring with a fixed model, and training on planted clusters (values made up for the tests)."""
 
+import datetime as dt
+import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators import anomaly
+from contrail.plans import anomaly as plans
 
 # Mean, deviation and five centres (standardised units) of a fixed model.
 FIXED = anomaly.AnomalyModel(
@@ -83,3 +87,57 @@ def test_model_with_zero_deviation_is_refused(spark):
             r["feature_stddev"] = 0.0
     with pytest.raises(ValueError, match="positive"):
         anomaly.AnomalyModel.from_rows(rows)
+
+
+def test_each_day_is_scored_with_a_model_of_earlier_days_only(spark, scratch):
+    rng = random.Random(5)
+    start = dt.datetime(2025, 6, 2, 12, tzinfo=dt.timezone.utc)
+    # Four reports on the first day, then two full days; vertical rates start to vary on the third.
+    days = [[(100.0 + i, 3000.0, 0.0) for i in range(4)]]
+    days += [[(rng.gauss(200, 40), rng.gauss(8000, 2500), rate * rng.random()) for _ in range(80)] for rate in (0.0, 9.0, 9.0)]
+    rows = [(start + dt.timedelta(days=day), *values) for day, held in enumerate(days) for values in held]
+    rows.append((None, 1.0, 1.0, 1.0))
+    reports = spark.createDataFrame(rows, "time_position timestamp, velocity double, baro_altitude double, vertical_rate double")
+    found = {}
+    for row in plans.daily_drift(reports, f"{scratch}/drift").collect():
+        found.setdefault((row["report_day"] - start.date()).days, {})[row["centroid_id"]] = row
+    assert sorted(found) == [2, 3]  # fewer than five distinct reports lie before the second day
+    for day, clusters in found.items():
+        earlier = [values for held in days[:day] for values in held]
+        deviation = [statistics.stdev(column) or math.inf for column in zip(*earlier)]
+        centres = {cid: row[2:5] for cid, row in sorted(clusters.items())}
+        assert list(centres) == [1, 2, 3, 4, 5] and list(centres.values()) == sorted(centres.values())
+
+        def nearest(values):
+            return min((math.hypot(*((a - b) / s for a, b, s in zip(values, centre, deviation))), cid) for cid, centre in centres.items())
+
+        scores = {cid: [] for cid in centres}
+        for values in days[day]:
+            distance, cid = nearest(values)
+            scores[cid].append(distance)
+        for cid, row in clusters.items():
+            assert row["report_count"] == len(scores[cid])
+            assert row["avg_anomaly_score"] == (pytest.approx(statistics.mean(scores[cid])) if scores[cid] else None)
+            own = [values for values in earlier if nearest(values)[1] == cid]
+            means = [statistics.mean(column) for column in zip(*own)]
+            assert all(abs(a - b) / s < 0.05 for a, b, s in zip(centres[cid], means, deviation))
+        assert plans.read_current(spark, plans.day_model_root(spark, start.date() + dt.timedelta(days=day))).count() == 15
+    spark.conf.set(plans.MODEL_CONF, "trained")
+    try:
+        newest = plans.stored_model(spark, scratch)
+    finally:
+        spark.conf.unset(plans.MODEL_CONF)
+    assert newest.means == pytest.approx([statistics.mean(column) for column in zip(*(v for held in days for v in held))])
+
+
+def test_drift_without_reports_is_empty(spark, scratch):
+    reports = spark.createDataFrame([], "time_position timestamp, velocity double, baro_altitude double, vertical_rate double")
+    found = plans.daily_drift(reports, f"{scratch}/drift")
+    assert found.count() == 0 and found.columns[:2] == ["report_day", "centroid_id"]
+
+
+def test_five_distinct_reports_give_five_clusters(spark):
+    rows = [(float(i), 1000.0 * i, 0.0) for i in range(5) for _ in range(1 + 30 * (i == 0))]
+    model = anomaly.train(points(spark, rows))
+    assert len(model.centroid_ids) == 5
+    assert anomaly.score(points(spark, rows), model).agg(F.max("anomaly_score")).first()[0] < 1e-9

@@ -23,6 +23,7 @@ FEATURES = 1 << 11
 TRAINING_DOCUMENTS = 6000
 STEPS, RATE, DECAY = 400, 4.0, 1e-4
 KEEP = 0.5
+BLOCK = 100  # words; variety is counted within blocks, since a whole text's share of distinct words falls with its length
 # Trigrams of a short text: it counts half as much as a long one, so that a few odd letters don't decide.
 LITTLE = 100
 
@@ -32,14 +33,14 @@ _SPACE = np.array([b in b" \t\n\r\x0b\x0c" for b in range(256)])
 _MARK = np.array([b == 33 for b in range(256)])
 
 # Each labeller sees one or two of these: share of symbols, capitals and exclamation marks in the
-# characters, share of distinct words and of repeated five-word runs, bytes per word, words.
+# characters, share of distinct words in each hundred and of repeated five-word runs, bytes per word, words.
 LABELLERS = {
     "symbols": lambda x: (x["symbols"] > 0.03, x["symbols"] < 0.003),
     "symbols_per_word": lambda x: (x["symbols"] * x["word_bytes"] > 0.15, x["symbols"] * x["word_bytes"] < 0.02),
     "capitals": lambda x: (x["capitals"] > 0.4, x["capitals"] < 0.2),
     "exclamation": lambda x: (x["marks"] > 0.03, x["marks"] < 0.005),
     "repeats": lambda x: ((x["repeats"] > 0.2) & (x["words"] > 5), (x["repeats"] < 0.02) & (x["words"] >= 50)),
-    "variety": lambda x: ((x["distinct"] < 0.25) & (x["words"] >= 20) & (x["words"] < 2000), (x["distinct"] > 0.4) & (x["words"] >= 50)),
+    "variety": lambda x: ((x["distinct"] < 0.4) & (x["words"] >= 20), (x["distinct"] > 0.6) & (x["words"] >= 50)),
     "word_length": lambda x: ((x["word_bytes"] < 2.5) | (x["word_bytes"] > 25), (x["word_bytes"] > 3) & (x["word_bytes"] < 14)),
 }
 
@@ -55,7 +56,8 @@ def label_votes(texts: pa.Array) -> np.ndarray:
     words, starts = tx.word_hashes(texts)
     n_words = np.diff(starts)
     held = np.repeat(np.arange(len(texts)), n_words)
-    distinct = np.bincount(tx.counted(words, held)[1], minlength=len(texts))
+    opens = (np.arange(len(words)) - starts[:-1][held]) % BLOCK == 0
+    distinct = np.bincount(held[opens][tx.counted(words, np.cumsum(opens) - 1)[1]], minlength=len(texts))
     runs, owner = tx.shingles(words, starts, 5)
     repeated = np.bincount(owner, minlength=len(texts)) - np.bincount(tx.counted(runs, owner)[1], minlength=len(texts))
     size = np.maximum(1, np.diff(bounds) - _share(_SPACE, data, bounds))

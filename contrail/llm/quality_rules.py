@@ -18,6 +18,7 @@ from contrail.llm.weak_labels import VoteModel, fit_votes
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
+BLOCK = 100  # words; variety is counted within blocks, since a whole text's share of distinct words falls with its length
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 KEEP = 0.5
@@ -35,7 +36,8 @@ def measure(docs: DataFrame) -> DataFrame:
     ``word_chars`` (their characters), ``n_symbols``, ``n_dup_lines`` (lines
     with a word that equal an earlier one), ``n_repeat_words`` (words inside
     windows of eight that occur twice or more in the text), and the helper
-    counts ``n_upper``, ``n_marks``, ``n_lines`` and ``n_distinct``.
+    counts ``n_upper``, ``n_marks``, ``n_lines`` and ``n_distinct``
+    (distinct words of each hundred, added up).
     """
     # One step per select: what a step names is computed once.
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -46,6 +48,8 @@ def measure(docs: DataFrame) -> DataFrame:
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
     starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(1), F.size("words") - WINDOW + 1))
+    blocks = F.when(F.size("words") > 0, F.sequence(F.lit(1), F.size("words"), F.lit(BLOCK)))
+    distinct = F.aggregate(blocks, F.lit(0), lambda total, i: total + F.size(F.array_distinct(F.slice("words", i, BLOCK))))
     windows = split.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
@@ -55,7 +59,7 @@ def measure(docs: DataFrame) -> DataFrame:
         (F.length("text") - _without(F.col("text"), "!")).alias("n_marks"),
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.array_distinct("words")).alias("n_distinct"),
+        F.coalesce(distinct, F.lit(0)).alias("n_distinct"),
         F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, WINDOW))).alias("windows"),
     )
     repeats = F.size("windows") > F.size(F.array_distinct("windows"))
@@ -94,9 +98,7 @@ def votes() -> dict[str, Column]:
         "exclamation": _vote(F.col("n_marks") > 0.2 * words, F.col("n_marks") <= 0.02 * words),
         "lines": _vote(F.col("n_dup_lines") > 0.3 * F.col("n_lines"), (F.col("n_dup_lines") == 0) & (F.col("n_lines") > 3)),
         "repeats": _vote(F.col("n_repeat_words") > 0.15 * words, (F.col("n_repeat_words") <= 0.02 * words) & (words >= 50)),
-        "variety": _vote(
-            (F.col("n_distinct") < 0.25 * words) & words.between(50, 2000), (F.col("n_distinct") > 0.4 * words) & (words >= 50)
-        ),
+        "variety": _vote((F.col("n_distinct") < 0.4 * words) & (words >= 50), (F.col("n_distinct") > 0.6 * words) & (words >= 50)),
     }
 
 

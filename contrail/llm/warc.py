@@ -7,7 +7,8 @@ to finish the last one.  So one large archive is read by many tasks without an
 index.
 
 Tasks open archives by URL through Arrow's file systems (local and shared
-mounts, HDFS, object stores).
+mounts, HDFS, object stores), which find credentials in the executors'
+environment.
 """
 
 from __future__ import annotations
@@ -24,10 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.tables import new_folder, saved
+from contrail.sources.tables import qualified
 
 GZIP_START = b"\x1f\x8b\x08"
 SPLIT_BYTES = 16 << 20
 READ_BYTES = 1 << 18
+RANGES_PER_TASK = 32  # at most; few ranges are spread over all cores
 PAGE_URN = "urn:page:"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -38,6 +41,18 @@ RECORDS = (
 )
 
 
+def arrow_url(url: str) -> str:
+    """The name that Arrow has for a URL of Spark's."""
+    scheme, colon, rest = url.partition(":")
+    if not colon:
+        return url
+    if scheme in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    if scheme in ("wasb", "wasbs"):
+        return f"{scheme.replace('wasb', 'abfs')}:{rest.replace('.blob.', '.dfs.', 1)}"
+    return f"file:///{rest.lstrip('/')}" if scheme == "file" else url
+
+
 def payload_digest(payload: bytes) -> str:
     """Upper-case base32 SHA-1."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -112,7 +127,7 @@ def write_archives(pages: DataFrame, folder: str, written: str, smallest_revisit
             for row in range(batch.num_rows):
                 page_id, url, html, refers_to = (column[row].as_py() for column in batch.columns)
                 if out is None:
-                    files, place = fs.FileSystem.from_uri(folder)
+                    files, place = fs.FileSystem.from_uri(arrow_url(folder))
                     files.create_dir(place, recursive=True)
                     out = files.open_output_stream(f"{place}/{path.rpartition('/')[2]}", compression=None)
                 packer = zlib.compressobj(6, zlib.DEFLATED, 31)
@@ -194,7 +209,7 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
             paths = batch.column("path").to_pylist()
             lengths = []
             for path in paths:
-                files, place = fs.FileSystem.from_uri(path)
+                files, place = fs.FileSystem.from_uri(arrow_url(path))
                 lengths.append(files.get_file_info(place).size)
             yield pa.RecordBatch.from_pydict({"path": paths, "length": pa.array(lengths, pa.int64())})
 
@@ -206,7 +221,7 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
         )
         for batch in batches:
             for path, start in zip(*(batch.column(name).to_pylist() for name in ("path", "from")), strict=True):
-                files, place = fs.FileSystem.from_uri(path)
+                files, place = fs.FileSystem.from_uri(arrow_url(path))
                 rows, held = [], 0
                 with files.open_input_file(place) as file:
                     for at, content in records_in(file, start, start + split_bytes):
@@ -217,9 +232,13 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
                             rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, kinds)
 
-    listed = archives.select("path").where("path is not null").distinct().mapInArrow(sizes, "path string, length long")
-    ranges = listed.where("length > 0").select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long"))).alias("from"))
-    return ranges.repartition("path", "from").mapInArrow(read, RECORDS)
+    listed = saved(archives.select("path").where("path is not null").distinct().mapInArrow(sizes, "path string, length long"), "sizes")
+    starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long"))
+    ranges = listed.where("length > 0").select("path", F.explode(starts).alias("from"))
+    count = ranges.count()
+    # The rows are short whatever they make a task read, so the number of tasks is set here.
+    tasks = min(count, max(4 * archives.sparkSession.sparkContext.defaultParallelism, count // RANGES_PER_TASK))
+    return ranges.repartition(max(1, tasks)).mapInArrow(read, RECORDS)
 
 
 def archive_round_trip(pages: DataFrame, written: str = "2025-01-01T00:00:00Z") -> DataFrame:
@@ -229,9 +248,7 @@ def archive_round_trip(pages: DataFrame, written: str = "2025-01-01T00:00:00Z")
     ``record_type`` and ``refers_to`` (the id of the page that holds the
     payload, for revisits).
     """
-    folder = new_folder(pages.sparkSession, "archives")
-    if "://" not in folder:
-        folder = "file:" + folder.removeprefix("file:") if folder.startswith("file:") else f"file://{folder}"
+    folder = qualified(pages.sparkSession, new_folder(pages.sparkSession, "archives"))
     page = lambda name: F.substring_index(name, ":", -1).cast("long")
     return read_archives(write_archives(pages, folder, written)).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")

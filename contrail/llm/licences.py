@@ -47,8 +47,18 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
     ],
-    "GPL-2.0": ["This program is licensed under the GNU General Public License, version 2."],
-    "LGPL": ["This library is licensed under the GNU Lesser General Public License."],
+    "GPL-2.0": [
+        "This program is licensed under the GNU General Public License, version 2.",
+        "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or any later version.",
+    ],
+    "AGPL-3.0": [
+        "This program is licensed under the GNU Affero General Public License, version 3.",
+        "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
+    ],
+    "LGPL": [
+        "This library is licensed under the GNU Lesser General Public License.",
+        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or any later version.",
+    ],
     "BSD": [
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
@@ -63,9 +73,33 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    ],
+    "EPL-2.0": ["This program is made available under the terms of the Eclipse Public License, version 2.0."],
     "CC0": ["To the extent possible under law, the author has dedicated this work to the public domain under the CC0 license."],
 }
-# Ordinary paragraphs with the same words; every third is held out to set the least probability.
+# Identifiers that source files name each family by, after "SPDX-License-Identifier:".
+IDENTIFIERS = {
+    "Apache-2.0": ["Apache-2.0"],
+    "MIT": ["MIT"],
+    "GPL-3.0": ["GPL-3.0-only", "GPL-3.0-or-later"],
+    "GPL-2.0": ["GPL-2.0-only", "GPL-2.0-or-later"],
+    "AGPL-3.0": ["AGPL-3.0-only", "AGPL-3.0-or-later"],
+    "LGPL": ["LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later"],
+    "BSD": ["BSD-2-Clause", "BSD-3-Clause"],
+    "MPL-2.0": ["MPL-2.0"],
+    "CC-BY": ["CC-BY-4.0"],
+    "CC-BY-SA": ["CC-BY-SA-4.0"],
+    "CC-BY-NC": ["CC-BY-NC-4.0"],
+    "ISC": ["ISC"],
+    "EPL-2.0": ["EPL-2.0"],
+    "CC0": ["CC0-1.0"],
+}
+for _family, _names in IDENTIFIERS.items():
+    NOTICES[_family] += [f"SPDX-License-Identifier: {name}" for name in _names]
+# Ordinary paragraphs with the same words, and notices of licences that are no family here; every third is held out to set the least probability.
 ORDINARY = [
     "She renewed her driving licence at the office on Monday.",
     "The restaurant lost its license to sell alcohol.",
@@ -82,6 +116,18 @@ ORDINARY = [
     "The city will license street musicians from May.",
     "Please read the general terms of the warranty.",
     "The software company lost the copyright case.",
+    "This software is licensed under the terms of a commercial license agreement, version 3.",
+    "You may not redistribute or modify this program without a paid license from the company.",
+    "Use of this library is subject to the terms of the license agreement between you and the vendor.",
+    "This program is proprietary and may be used only under the terms of your commercial license.",
+    "You may not copy, modify or distribute the software except as the license agreement permits.",
+    "This work is licensed to you, not sold, under the terms published by the company.",
+    "The library lends books and films to anyone who has a reader's permission.",
+    "A license agreement between the two companies covers the library and its documentation.",
+    "The vendor grants one license for each computer that runs this program.",
+    "Any use of this product is subject to the terms of the vendor's license.",
+    "The work is licensed for use in schools only.",
+    "Each user needs a license for the library from the vendor.",
 ]
 
 
@@ -92,7 +138,11 @@ def words_of(text: Column) -> Column:
 
 
 def _examples(spark: SparkSession) -> DataFrame:
-    """Notices and ordinary paragraphs, whole and with each word left out once."""
+    """Notices and ordinary paragraphs, whole and with each word left out once.
+
+    A notice that reads like another family's once a word is left out, such as
+    one without "Affero", is no example of its own family.
+    """
     rows = []
     for family, notices in NOTICES.items():
         rows += [(notice, family, False) for notice in notices]
@@ -101,9 +151,11 @@ def _examples(spark: SparkSession) -> DataFrame:
         "words", words_of(F.col("paragraph"))
     )
     left_out = F.explode(F.sequence(F.lit(0), F.size("words")))
-    return whole.select("family", "held_out", "words", left_out.alias("without")).select(
-        "family", "held_out", F.filter("words", lambda word, i: i + 1 != F.col("without")).alias("words")
+    examples = whole.select("family", "held_out", "words", left_out.alias("without")).select(
+        "family", "held_out", (F.col("without") == 0).alias("entire"), F.filter("words", lambda word, i: i + 1 != F.col("without")).alias("words")
     )
+    families = F.size(F.collect_set("family").over(Window.partitionBy("words")))
+    return examples.withColumn("families", families).where("entire or families = 1").select("family", "held_out", "words")
 
 
 def train(spark: SparkSession) -> tuple[PipelineModel, list[str], float]:

@@ -5,6 +5,8 @@ import math
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from contrail.operators import airspace, tracks
 from tests.test_flights import SCHEMA, START, km, reports
 
@@ -110,6 +112,24 @@ def test_tracks_of_aircraft_that_share_an_address(spark):
     assert got == plain_tracks(rows) and max(row["report_count"] for row in found) > 50
 
 
+def test_dense_traffic_of_one_address(spark):
+    # Made-up reports of one address, so dense that most followers are not among the next few reports.
+    rows = reports(7, 1200, ["000000"], 5400, lambda rng: (rng.uniform(-60, -20), rng.choice([0.0, rng.uniform(-20, 20)])))
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = tracks.aircraft_tracks(table, folder_of(spark)).collect()
+    utc = dt.timezone.utc
+    assert Counter(tuple(v.replace(tzinfo=utc) if isinstance(v, dt.datetime) else v for v in row) for row in found) == plain_tracks(rows)
+
+
+def test_a_report_is_sent_to_two_tasks_at_most(spark):
+    half_hour = tracks.GAP_US
+    times = spark.range(0, 40).selectExpr(f"id * {half_hour} div 2 as t")
+    sent = {row["t"]: row["slots"] for row in tracks.dealt(times).groupBy("t").agg(F.collect_set("slot").alias("slots")).collect()}
+    assert len(sent) == 40 and max(map(len, sent.values())) == 2
+    for t, slots in sent.items():
+        assert {(t - half_hour) // tracks.SLOT_US, t // tracks.SLOT_US, (t + half_hour) // tracks.SLOT_US} == set(slots)
+
+
 def folder_of(spark):
     from contrail.session import run_folder
 

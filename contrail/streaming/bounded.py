@@ -5,11 +5,13 @@ that was appended, until no repeat of it counts any more: an hour after the
 appended message was published, in the clock of the messages, which runs an
 hour behind the newest one.  So the state grows with the traffic of two hours
 and not with the life of the stream.  A report that is new is appended however
-late it comes.
+late it comes.  Keys are looked after in a fixed number of groups, so that a
+batch costs so many calls at most, however many reports it brings.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -38,34 +40,62 @@ _RECORD = StructType([f for f in RAW_SCHEMA.fields if f.name in REPORT_COLUMNS a
 _RECORD_TEXT = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in _RECORD.fields] + [f"{name} long" for name in _TIMES])
 
 
+# Keys are looked after in so many groups, each of which has one entry in the stream's state.  Fixed for the life of a checkpoint.
+GROUPS = 256
+_ORDER = ["published_us", "number", "message_id", "flight_index", "record"]
+
+
+def _first_rows(parts: list[pd.DataFrame]) -> pd.DataFrame:
+    """The first row of each key."""
+    return pd.concat(parts, ignore_index=True).sort_values(_ORDER).drop_duplicates("key")
+
+
 class FirstOnly(StatefulProcessor):
-    """Chooses the first row of each key, and none while the key is remembered."""
+    """Chooses the first row of each key of a group, and none while the key is remembered."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.appended = handle.getValueState("appended", "published_us long")
+        # The remembered keys with the milliseconds at which each is forgotten, as a JSON object.
+        self.appended = handle.getValueState("appended", "keys string")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        first = None
+        parts, held, kept = [], 0, 0
         for batch in rows:
-            for row in batch.itertuples(index=False):
-                number = int(row.message_id) if row.message_id.isdecimal() else -1
-                order = (row.published_us, number, row.message_id, row.flight_index, row.record)
-                first = order if first is None else min(first, order)
-        if first is None or self.appended.exists():
+            parts.append(batch.assign(number=[int(name) if name.isdecimal() else -1 for name in batch["message_id"]]))
+            held += len(batch)
+            if held > 2 * kept + 10_000:  # repeats do not pile up
+                parts = [_first_rows(parts)]
+                held = kept = len(parts[0])
+        if not held:
             return
-        published, _, message, index, record = first
-        forgotten_ms = published // 1000 + REMEMBERED_MS
-        # The clock is already past that time for a very late row: no repeat of it counts.
-        if forgotten_ms > timerValues.getCurrentWatermarkInMs():
-            self.appended.update((published,))
-            self.handle.registerTimer(forgotten_ms)
-        yield pd.DataFrame({"published_us": [published], "message_id": [message], "flight_index": [index], "record": [record]})
+        first = _first_rows(parts)
+        known = self._remembered()
+        new = first[~first["key"].isin(known.keys())]
+        if new.empty:
+            return
+        # The clock will pass an hour before the newest row; what it has passed by then need not be remembered.
+        clock = max(timerValues.getCurrentWatermarkInMs(), int(first["published_us"].max()) // 1000 - REMEMBERED_MS)
+        forgotten = new["published_us"] // 1000 + REMEMBERED_MS
+        self._remember(known | dict(zip(new["key"], forgotten.tolist(), strict=True)), clock, timed=self.appended.exists())
+        yield new[["published_us", "message_id", "flight_index", "record"]]
 
     def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.appended.clear()
+        self._remember(self._remembered(), timerValues.getCurrentWatermarkInMs(), timed=False)
         return iter(())
 
+    def _remembered(self) -> dict[str, int]:
+        return json.loads(self.appended.get()[0]) if self.appended.exists() else {}
+
+    def _remember(self, keys: dict[str, int], clock: int, timed: bool) -> None:
+        """Keep the keys that the clock has not passed.  A group with an entry always has one timer; ``timed`` if it has it already."""
+        keys = {name: forgotten for name, forgotten in keys.items() if forgotten > clock}
+        if keys or timed:
+            self.appended.update((json.dumps(keys),))
+            if not timed:
+                self.handle.registerTimer(max(keys.values()))
+        elif self.appended.exists():
+            self.appended.clear()
+
     def close(self) -> None:
         pass
 
@@ -91,7 +121,8 @@ def first_reports(messages: DataFrame) -> DataFrame:
         "flight_index",
         F.to_json(F.struct(*_RECORD.fieldNames(), *times)).alias("record"),
     )
-    first = keyed.groupBy("key").transformWithStateInPandas(
+    grouped = keyed.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(GROUPS)))
+    first = grouped.groupBy("group").transformWithStateInPandas(
         FirstOnly(), "published_us long, message_id string, flight_index int, record string", "Append", "EventTime"
     )
     record = F.from_json("record", _RECORD_TEXT)

@@ -56,6 +56,21 @@ def test_first_reports_are_kept_and_old_keys_forgotten(stateful, scratch):
     assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= 2
 
 
+def test_many_keys_share_a_state_entry(stateful, scratch):
+    spark = stateful
+    names = [f"{i:06x}" for i in range(1000)]
+    for part, message in (("a", "5"), ("b", "900")):
+        # The second message repeats all reports of the first and brings as many new ones.
+        new = [flight(name, f"N{message}") for name in names] if part == "a" else [flight(f"{name}x", f"N{message}") for name in names]
+        repeats = [] if part == "a" else [flight(name, "AGAIN") for name in names]
+        land(spark, f"{scratch}/landing", part, [(message, envelope(*repeats, *new))])
+        query = bounded.start_bounded_ingest(spark.readStream.schema(SCHEMA).parquet(f"{scratch}/landing/*"), f"{scratch}/t", f"{scratch}/ck")
+        query.awaitTermination()
+        assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= bounded.GROUPS
+    found = read_batches(spark, f"{scratch}/t", bounded.APPENDED_SCHEMA).groupBy("callsign").count().collect()
+    assert sorted(map(tuple, found)) == [("N5", 1000), ("N900", 1000)]
+
+
 def test_every_key_of_the_feed_appears_once(stateful, root):
     found = streams.stream_dedup_bounded(stateful, root)
     everything = streams.stream_ingest(stateful, root)

@@ -59,8 +59,14 @@ def merge_refresh(cleaned: DataFrame, flag_column: str | None = None) -> DataFra
     ``flag_column``, when given, names an extra boolean column that is true
     on the rows the merge changed.
     """
+    newest = newest_versions(cleaned).where("_oldest < _newest.ingestion_timestamp")
+    return refresh_from(cleaned, newest, flag_column)
+
+
+def refresh_from(cleaned: DataFrame, newest: DataFrame, flag_column: str | None = None) -> DataFrame:
+    """Refresh each keyed row from its key's row of ``newest`` (``newest_versions``), if that is newer; see ``merge_refresh``."""
     always_zero = F.pmod(F.xxhash64("icao24"), F.lit(1))
-    newest = newest_versions(cleaned).where("_oldest < _newest.ingestion_timestamp").withColumn("_spread", always_zero)
+    newest = newest.withColumn("_spread", always_zero)
     null_key = F.col("icao24").isNull() | F.col("time_position").isNull()
     spread = F.when(
         null_key, F.pmod(F.xxhash64("icao24", "callsign", "velocity"), F.lit(NULL_KEY_SPREAD))

@@ -73,19 +73,33 @@ def refresh_day(spark: SparkSession, landed: DataFrame, day: dt.date, tables: Cl
 
 
 def _write_step(spark: SparkSession, landed: DataFrame, day: dt.date, step: str, tables: CleanedTables) -> tuple[int, int]:
-    """Write the days that the step touches, whole; how many rows it added and how many it changed."""
+    """Write the days that the step touches, whole; how many rows it added and how many it changed.
+
+    Stored rows have been merged with each other, and landed before the new
+    ones.  So the new rows are merged among themselves, and stored rows only
+    take the newest versions of the few keys that come late to their days.
+    """
     part = F.coalesce(F.date_format("time_position", "yyyyMMdd"), F.lit(f"none-{step}"))
     new = cleaning.clean_flights(landed).withColumns({"landed_on": F.lit(day), "refreshed_on": F.lit(None).cast("date")})
-    touched = {row[0] for row in new.select(part).distinct().collect()}
-    stored = tables.parts().read(spark, STORED_SCHEMA, touched)
-    merged = dedup.merge_refresh(stored.unionByName(new), flag_column=_CHANGED)
+    touched = {row[0] for row in new.select(part).distinct().collect()} & tables.parts().held(spark)
+    merged, late = dedup.merge_refresh(new, flag_column=_CHANGED), None
+    if touched:
+        stored = tables.parts().read(spark, STORED_SCHEMA, touched)
+        # Kept while the step runs: how few they are decides how they are joined.
+        late = dedup.newest_versions(new.where(part.isin(touched))).persist()
+        late.count()
+        merged = dedup.refresh_from(stored, late, flag_column=_CHANGED).unionByName(merged)
     later = F.col(_CHANGED) & (F.col("landed_on") < F.lit(day))
     merged = merged.withColumns({"refreshed_on": F.when(later, F.lit(day)).otherwise(F.col("refreshed_on")), _PART: part})
     seen = Observation(f"cleaned-{step}")
     merged = merged.observe(
         seen, F.count_if(F.col("landed_on") == F.lit(day)).alias("added"), F.count_if(F.col(_CHANGED)).alias("updated")
     )
-    tables.parts().write(merged.select(*STORED_SCHEMA.fieldNames(), _PART), step)
+    try:
+        tables.parts().write(merged.select(*STORED_SCHEMA.fieldNames(), _PART), step)
+    finally:
+        if late is not None:
+            late.unpersist()
     return int(seen.get["added"]), int(seen.get["updated"])
 
 

@@ -34,6 +34,10 @@ class PartTable:
         version = current_version(spark, self.versions)
         return {} if version is None else {row[self.part]: row["step"] for row in spark.read.parquet(version).collect()}
 
+    def held(self, spark: SparkSession) -> set[str]:
+        """Names of the parts that the table has."""
+        return set(self._steps(spark))
+
     def read(self, spark: SparkSession, schema: StructType, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all parts or of some."""
         steps = self._steps(spark)

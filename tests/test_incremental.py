@@ -49,3 +49,13 @@ def test_steps_equal_a_full_rebuild(spark, scratch, monkeypatch):
     )
     log = spark.read.parquet(tables.activity_log).where("status = 'SUCCESS'").groupBy("pipeline").agg(F.count("*"), F.sum("record_count"))
     assert sorted(map(tuple, log.collect())) == [("data_cleaning_deduplicate", 3, 5), ("data_cleaning_transform", 3, 8)]
+
+
+def test_a_step_merges_only_the_rows_that_landed(spark, scratch, monkeypatch):
+    day = dt.timedelta(days=1)
+    rows = [report(icao24=f"a{i}") for i in range(6)] + [report(icao24="a0", callsign="LATE", ingestion_timestamp=BASE + day)]
+    merged, merge = [], dedup.merge_refresh
+    monkeypatch.setattr(dedup, "merge_refresh", lambda cleaned, *a, **b: merged.append(cleaned.count()) or merge(cleaned, *a, **b))
+    found = incremental.refresh_landed(spark, frame(spark, rows), incremental.CleanedTables.under(scratch))
+    assert merged == [6, 1]
+    assert sorted(row["callsign"] for row in found.collect()) == ["LATE"] * 2 + ["TST1"] * 5

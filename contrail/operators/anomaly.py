@@ -13,7 +13,7 @@ the nearest centre; equal distances go to the lower cluster id.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -26,6 +26,8 @@ from contrail.schemas import FEATURES, MODEL_SCHEMA
 
 DEFAULT_K = 5
 MAX_ITERATIONS = 20
+# Centres that move no farther than this, in standardised units, are final; as in MLlib.
+SETTLED = 1e-4
 TOP_ANOMALIES_LIMIT = 50
 SPEED_BIN_MS = 25
 ALTITUDE_BIN_M = 1000
@@ -307,10 +309,7 @@ def train(
     """
     raw = features.select(*FEATURES).persist()
     try:
-        stats = {r["feature"]: (r["feature_mean"], r["feature_stddev"]) for r in feature_statistics(raw).collect()}
-        means = tuple(float(stats[f][0]) for f in FEATURES)
-        stds = tuple(float(stats[f][1]) if stats[f][1] else UNVARYING for f in FEATURES)
-        base = AnomalyModel(tuple(FEATURES), means, stds, (), ())
+        base = _standards(raw)
         z = raw.select(*[standardized(base, f).alias(f) for f in FEATURES])
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="z")
         kmeans = KMeans(k=k, maxIter=max_iterations, seed=seed, featuresCol="z", initMode="k-means||")
@@ -321,12 +320,42 @@ def train(
             fitted = kmeans.setInitMode("random").setWeightCol("count").fit(distinct)
     finally:
         raw.unpersist()
-    centers = sorted(tuple(float(x) for x in c) for c in fitted.clusterCenters())
-    return AnomalyModel(
-        features=tuple(FEATURES),
-        means=means,
-        stddevs=stds,
-        centroid_ids=tuple(range(1, len(centers) + 1)),
-        centers=tuple(centers),
-    )
+    return _with_centers(base, [tuple(float(x) for x in c) for c in fitted.clusterCenters()])
+
+
+def _standards(features: DataFrame) -> AnomalyModel:
+    """A model without clusters: only the features' means and deviations."""
+    stats = {r["feature"]: (r["feature_mean"], r["feature_stddev"]) for r in feature_statistics(features).collect()}
+    means = tuple(float(stats[f][0]) for f in FEATURES)
+    stds = tuple(float(stats[f][1]) if stats[f][1] else UNVARYING for f in FEATURES)
+    return AnomalyModel(tuple(FEATURES), means, stds, (), ())
+
+
+def _with_centers(base: AnomalyModel, centers: list[tuple[float, ...]]) -> AnomalyModel:
+    return replace(base, centroid_ids=tuple(range(1, len(centers) + 1)), centers=tuple(sorted(centers)))
+
+
+def retrain(features: DataFrame, earlier: AnomalyModel, max_iterations: int = MAX_ITERATIONS) -> AnomalyModel:
+    """Fit k-means on rows that have grown since ``earlier`` was trained, starting from its centres.
+
+    The rows are standardised anew.  As most centres hardly move, few passes
+    over the rows are needed, each of them one aggregate.  If a cluster loses
+    all its rows, the model is trained from scratch.
+    """
+    base = _standards(features)
+    old = list(zip(earlier.means, earlier.stddevs, base.means, base.stddevs, strict=True))
+    centers = [tuple((m + c * s - mean) / std for c, (m, s, mean, std) in zip(center, old, strict=True)) for center in earlier.centers]
+    for _ in range(max_iterations):
+        model = _with_centers(base, centers)
+        z = [standardized(model, f) for f in FEATURES]
+        apart = features.select(*[x.alias(f) for x, f in zip(z, FEATURES)], *[_distance(model, i, z).alias(f"_{i}") for i in range(len(centers))])
+        names = [f"_{i}" for i in range(len(centers))]
+        nearest = F.coalesce(*[F.when(F.col(name) == F.least(*names), i) for i, name in enumerate(names)])
+        found = apart.groupBy(nearest.alias("cluster")).agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()
+        if len(found) < len(centers):
+            return train(features, len(centers), max_iterations)
+        centers = [tuple(row[f] for f in FEATURES) for row in sorted(found, key=lambda row: row["cluster"])]
+        if all(math.dist(a, b) <= SETTLED for a, b in zip(model.centers, centers, strict=True)):
+            break
+    return _with_centers(base, centers)
 

@@ -92,7 +92,8 @@ def daily_drift(reports: DataFrame, folder: str) -> DataFrame:
     ``reports`` needs ``time_position`` and the model features; reports
     without a time take no part.  Returns one row per scored day (UTC) and
     cluster.  A day is left out while fewer than five distinct reports lie
-    before it.  Each day's model becomes a version of its own table, beside
+    before it.  Every model but the first starts from the centres of the one
+    before.  Each day's model becomes a version of its own table, beside
     the scoring jobs' model (``day_model_root``); these get a model of all
     days at the end.  Steps are kept in ``folder``, which must be new.
     """
@@ -102,17 +103,19 @@ def daily_drift(reports: DataFrame, folder: str) -> DataFrame:
     rows.repartitionByRange("report_day", *FEATURES).write.partitionBy("report_day").parquet(f"{folder}/features")
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/features")
     days = [row["report_day"] for row in stored.select("report_day").distinct().orderBy("report_day").collect()]
-    enough = False
+    model = None
     for day in days:
         earlier = stored.where(F.col("report_day") < F.lit(day))
-        enough = enough or earlier.select(*FEATURES).distinct().limit(anomaly.DEFAULT_K).count() == anomaly.DEFAULT_K
-        if enough:
+        if model is not None:
+            model = anomaly.retrain(earlier, model)
+        elif earlier.select(*FEATURES).distinct().limit(anomaly.DEFAULT_K).count() == anomaly.DEFAULT_K:
             model = anomaly.train(earlier)
+        if model is not None:
             _store(spark, model, day_model_root(spark, day))
             today = anomaly.cluster_drift(stored.where(F.col("report_day") == F.lit(day)), model)
             today.coalesce(1).write.parquet(f"{folder}/drift/report_day={day}")
     if days:
-        _store(spark, anomaly.train(stored))
+        _store(spark, anomaly.train(stored) if model is None else anomaly.retrain(stored, model))
     drift = read_or_empty(spark, f"{folder}/drift", DRIFT_COLUMNS)
     return drift.select("report_day", *[name for name in drift.columns if name != "report_day"])
 

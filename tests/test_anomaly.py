@@ -130,6 +130,16 @@ def test_each_day_is_scored_with_a_model_of_earlier_days_only(spark, scratch):
     assert newest.means == pytest.approx([statistics.mean(column) for column in zip(*(v for held in days for v in held))])
 
 
+def test_only_the_first_day_trains_from_scratch(spark, scratch, monkeypatch):
+    start = dt.datetime(2025, 6, 2, 12, tzinfo=dt.timezone.utc)
+    rows = [(start + dt.timedelta(days=day), 40.0 * (i % 5) + day, 900.0 * (i % 7), float(i % 3)) for day in range(5) for i in range(60)]
+    trained, train = [], anomaly.train
+    monkeypatch.setattr(anomaly, "train", lambda *a, **b: trained.append(1) or train(*a, **b))
+    reports = spark.createDataFrame(rows, "time_position timestamp, velocity double, baro_altitude double, vertical_rate double")
+    found = plans.daily_drift(reports, f"{scratch}/drift").groupBy("report_day").agg({"report_count": "sum"}).collect()
+    assert [row[1] for row in found] == [60] * 4 and len(trained) == 1
+
+
 def test_drift_without_reports_is_empty(spark, scratch):
     reports = spark.createDataFrame([], "time_position timestamp, velocity double, baro_altitude double, vertical_rate double")
     found = plans.daily_drift(reports, f"{scratch}/drift")

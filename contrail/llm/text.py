@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Texts hashed at once; a longer text is hashed on its own, whole.
-SLICE_BYTES = 1 << 20
+# Texts hashed at once; a longer text is hashed on its own, whole.  Hashing takes up to a hundred times this much memory.
+SLICE_BYTES = 1 << 18
 
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 # Other characters beyond ASCII become spaces first, so that each byte left from 128 on is part of a word.

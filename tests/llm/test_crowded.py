@@ -1,8 +1,11 @@
 """Near copies among many texts that share a passage, and raking, against plain versions."""
 
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
+
 from contrail.llm import mixing, near_dups
 
 
@@ -42,6 +45,16 @@ def test_classes_match_all_pairs_among_strangers_with_a_common_passage(spark):
     assert {row["doc_id"]: row["class_id"] for row in near_dups.near_duplicates(table).collect()} == want
 
 
+def test_hashing_a_batch_takes_little_memory():
+    texts = [" ".join(f"word{i * j}" for j in range(300)) for i in range(1500)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1500)), pa.array(range(1500)), pa.array(texts)], ["doc_id", "text_hash", "text"])
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in near_dups._describe([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 1500 and peak < 30 << 20
+
+
 def test_weights_match_plain_raking(spark):
     draw = random.Random(4)
     cells = [(s, l, t, draw.randrange(1, 900)) for s in "abc" for l in ("en", "fr") for t in ("general", "tables")]

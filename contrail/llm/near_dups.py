@@ -6,13 +6,15 @@ Jaccard similarity is at least 0.8; a class is a set of documents joined by
 chains of near copies.
 
 Steps: documents with the same words form one node; nodes that agree on a
-band of their signatures become candidates; candidates are verified on their
-whole texts.  No bucket of candidates is paired with itself: its members are
-compared with a leader.  Buckets that then still hold nodes of different
-classes go on, and new leaders are drawn from outside their largest class, so
-that a few strangers among many copies are settled in one pass.  Texts that
-merely share a passage part on a sketch, one bit for each of many registers,
-before they become pairs.
+band of their signatures share a bucket; candidates are verified on their
+whole texts.  A crowded bucket is not paired with itself.  Its members are
+compared with a leader.  Those that are then still in different components
+are near copies only if they also share something that the leader lacks, or
+if one is smaller than the leader: they move to new buckets, by the rarest
+shingles that they hold beside the leader's.  So the candidates of many
+altered copies of one text, or of many texts with one passage, grow with
+their number.  Pairs that merely share a passage part on a sketch, one bit
+for each of many registers, before they are verified.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm import text as tx
@@ -36,8 +38,8 @@ BANDS, ROWS = 26, 5  # a pair at similarity 0.8 shares a band with probability 0
 # differ in one pair of ten thousand.  Texts that share a third are as close in one pair of a thousand.
 SKETCH_BITS, MOST_DIFFERENT = 128, 27
 PAIRS_PER_TASK = 2000
-LEADERS = 16  # leaders of each unfinished bucket in the second pass; every later pass takes four times as many
-
+CROWD = 16  # members of a bucket that are still compared with each other outright
+SPLITS = 1  # times that crowded buckets are split; whatever is left in one bucket then is compared outright
 
 SKETCH = [f"sketch_{i}" for i in range(SKETCH_BITS // 64)]
 
@@ -213,65 +215,179 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def _link(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Component of every node that is a near copy of another: ``node``, ``component``."""
-    members = nodes.select("node", *SKETCH, F.explode("bands").alias("band"))
-    shared = saved(members.groupBy("band").agg(F.count("*").alias("held")).where("held > 1"), "buckets", BANDS * nodes.count())
-    members = saved(members.join(shared, "band"), "candidates", BANDS * nodes.count())
+    members = nodes.select("node", F.col("node").alias("component"), F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("held")).where("held > 1")
+    shared = saved(shared, "buckets", BANDS * nodes.count())
+    members = saved(members.join(shared, "bucket"), "candidates", BANDS * nodes.count())
     count = members.count()
     sets = _weighted_sets(docs, nodes, members.select("node").distinct())
-    grouped, compared, wanted = None, None, LEADERS
-    members = members.withColumn("component", F.col("node"))
+    sketches = nodes.select("node", *SKETCH)
+    links, grouped, pairs = None, None, None
+    for split in range(SPLITS + 1):
+        led = _with_leaders(members, count)
+        met = led.where("component <> leading").select(F.col("node").alias("a"), F.col("leader").alias("b"))
+        found = _near_copies(met, sketches, sets, count)
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            grouped = saved(connected_components(links), "components", count)
+        # A leader has met its whole bucket; what is left are pairs of other members in different components.
+        left = _unsettled(led.drop("component", "leading").join(grouped, "node", "left"), count)
+        few = _all_pairs(left if split == SPLITS else left.where(F.col("held") <= CROWD))
+        pairs = few if pairs is None else pairs.union(few)
+        crowded = left.where(F.col("held") > CROWD)
+        if split == SPLITS or crowded.isEmpty():
+            break
+        beside = _beside_leaders(crowded, grouped, sets, count)
+        pairs = pairs.union(_smaller_texts(beside))
+        members = _unsettled(_rare_shingles(beside), count)
+    return connected_components(links.union(_near_copies(pairs, sketches, sets, count)))
+
+
+def _with_leaders(members: DataFrame, count: int) -> DataFrame:
+    """The members of each bucket beside one of them, its ``leader``, of the component ``leading``."""
     # The text that many others were copied from shares the most buckets: it leads, as its copies are closest to it.
     reach = members.groupBy("node").agg(F.sum("held").alias("reach"))
-    leaders = members.join(reach, "node").groupBy("band").agg(F.max(F.struct("reach", "node")).alias("first"))
-    leaders = leaders.select("band", F.col("first.node").alias("leader"), F.col("first.node").alias("led"))
-    leaders = saved(leaders.join(nodes.select(F.col("node").alias("leader"), *_of_leader()), "leader"), "leaders", count)
-    different = sum(F.bit_count(F.col(side).bitwiseXOR(F.col(f"leader_{side}"))) for side in SKETCH)
-    while True:
-        met = members.join(leaders, "band").where((F.col("component") != F.col("led")) & (different <= MOST_DIFFERENT))
-        met = met.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b"))
-        pairs = met.distinct()
-        pairs = saved(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs", count)
-        compared = pairs if compared is None else compared.union(pairs)
-        verified = (
-            pairs.join(sets.toDF("a", "shingles_a", "weights_a"), "a")
-            .join(sets.toDF("b", "shingles_b", "weights_b"), "b")
-            .coalesce(1 + pairs.count() // PAIRS_PER_TASK)
-            .mapInArrow(_verify, "a long, b long, similarity double")
+    leaders = members.join(reach, "node").groupBy("bucket").agg(F.max(F.struct("reach", "node", "component")).alias("first"))
+    leaders = leaders.select("bucket", F.col("first.node").alias("leader"), F.col("first.component").alias("leading"))
+    return saved(members.drop("held").join(saved(leaders, "leaders", count), "bucket").where("node <> leader"), "led", count)
+
+
+def _unsettled(members: DataFrame, count: int) -> DataFrame:
+    """Members of buckets with several components, and how many each bucket has (``held``)."""
+    members = saved(members.drop("held").withColumn("component", F.coalesce("component", "node")), "members", count)
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("held"),
+        F.bit_xor(F.xxhash64("node")).alias("content"),
+        F.min("component").alias("least"),
+        F.max("component").alias("most"),
+    )
+    # Neighbouring shingles are often held by the same texts: of buckets with equal members one is enough.
+    buckets = buckets.where("least < most").groupBy("held", "content").agg(F.min("bucket").alias("bucket"))
+    return saved(members.join(buckets.select("bucket", "held"), "bucket"), "unsettled", count)
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """Members of the same bucket and different components, as ``a`` and ``b``."""
+    a = members.select("bucket", F.col("node").alias("a"), F.col("component").alias("component_a"))
+    b = members.select("bucket", F.col("node").alias("b"), F.col("component").alias("component_b"))
+    return a.join(b, "bucket").where("a > b and component_a <> component_b").select("a", "b")
+
+
+def _near_copies(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, count: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` that are near copies."""
+    pairs = saved(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs", count)
+    different = sum(F.bit_count(F.col(f"{side}_a").bitwiseXOR(F.col(f"{side}_b"))) for side in SKETCH)
+    pairs = pairs.join(sketches.toDF("a", *[f"{side}_a" for side in SKETCH]), "a")
+    pairs = pairs.join(sketches.toDF("b", *[f"{side}_b" for side in SKETCH]), "b").where(different <= MOST_DIFFERENT)
+    pairs = saved(pairs.select("a", "b"), "pairs", count)
+    verified = (
+        pairs.join(sets.toDF("a", "shingles_a", "weights_a"), "a")
+        .join(sets.toDF("b", "shingles_b", "weights_b"), "b")
+        .coalesce(1 + pairs.count() // PAIRS_PER_TASK)
+        .mapInArrow(_verify, "a long, b long, similarity double")
+    )
+    return saved(verified.where(F.col("similarity") >= SIMILARITY - ROUNDING).select("a", "b"), "links", count)
+
+
+def _beside_leaders(crowded: DataFrame, grouped: DataFrame, sets: DataFrame, count: int) -> DataFrame:
+    """What each text of a crowded bucket holds beside the shingles of its leader."""
+    # Any text can be set beside a bucket.  The one that leads most of its members elsewhere is likely their common source.
+    following = crowded.groupBy("leader").agg(F.count("*").alias("following"))
+    source = crowded.join(following, "leader").groupBy("node").agg(F.max(F.struct("following", "leader")).alias("most"))
+    source = crowded.join(source, "node").groupBy("bucket").agg(F.mode("most.leader").alias("leader"))
+    crowded = crowded.drop("leader").join(source, "bucket")
+    pairs = saved(crowded.select("leader", "node", "component").distinct(), "beside", count)
+    own = grouped.select(F.col("node").alias("leader"), F.col("component").alias("leading"))
+    beside = (
+        pairs.join(sets, "node")
+        .join(sets.toDF("leader", "leader_shingles", "leader_weights"), "leader")
+        .select("leader", "node", "component", "shingles", "weights", "leader_shingles", "leader_weights")
+        .coalesce(1 + pairs.count() // PAIRS_PER_TASK)
+        .mapInArrow(
+            _set_beside,
+            "leader long, node long, component long, mass long, size double, partner double, "
+            "others array<struct<shingle: long, weight: long>>",
         )
-        verified = saved(verified, "verified")
-        alike = verified.where(F.col("similarity") >= SIMILARITY - ROUNDING).select("a", "b")
-        if grouped is None or not alike.isEmpty():
-            known = alike if grouped is None else alike.union(grouped.toDF("a", "b"))
-            grouped = saved(connected_components(known), "components", count)
-        # A leader has met its whole bucket; what is left are pairs of other members in different classes.
-        members = members.select("band", "node", *SKETCH).join(
-            leaders.select("band", F.col("leader").alias("node")), ["band", "node"], "left_anti"
+    )
+    return saved(beside.join(own, "leader", "left").withColumn("leading", F.coalesce("leading", "leader")), "beside", count)
+
+
+def _set_beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split each text's shingles into its leader's and others.
+
+    Let two texts have the shares a and b of their weight in shingles that
+    the other lacks.  Their similarity is at most (1 - a)(1 - b) / (1 - ab).
+    When all that they share is in the leader too, one of them can share no
+    more than the other covers of the leader.  So they are near copies only
+    if the ``size`` of each is at most the ``partner`` size of the other.
+    """
+    for batch in batches:
+        rows, at = [], [0]
+        shingles, weights = [], []
+        for row in range(len(batch)):
+            value, lead = (np.frombuffer(batch.column(c)[row].as_buffer(), np.uint32) for c in ("shingles", "leader_shingles"))
+            weight, lead_weight = (
+                np.frombuffer(batch.column(c)[row].as_buffer(), np.uint32).astype(np.int64) for c in ("weights", "leader_weights")
+            )
+            place = np.minimum(np.searchsorted(lead, value), len(lead) - 1)
+            inside = lead[place] == value
+            covered = lead_weight[place[inside]]
+            surplus = np.maximum(weight[inside] - covered, 0).sum()
+            mass = weight.sum()
+            share = weight[inside].sum() / mass
+            partner = 0.0
+            if share >= SIMILARITY - ROUNDING:
+                partner = covered.sum() * (share - SIMILARITY * (1 - share)) / (SIMILARITY * share) * (1 + ROUNDING)
+            rows.append((mass, mass - surplus / SIMILARITY, partner))
+            shingles.append(value[~inside])
+            weights.append(weight[~inside])
+            at.append(at[-1] + len(shingles[-1]))
+        if not rows:
+            continue
+        mass, size, partner = zip(*rows, strict=True)
+        others = pa.StructArray.from_arrays(
+            [pa.array(np.concatenate(shingles).astype(np.int64)), pa.array(np.concatenate(weights))], ["shingle", "weight"]
         )
-        members = members.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        members = saved(members.select("band", "node", *SKETCH, "component"), "candidates", count)
-        open_buckets = (
-            members.groupBy("band", "component")
-            .agg(F.count("*").alias("held"))
-            .groupBy("band")
-            .agg(F.max(F.struct("held", "component")).alias("largest"), F.sum("held").alias("held"))
-            .where("held > largest.held")
-            .select("band", F.col("largest.component").alias("largest"), (F.col("held") - F.col("largest.held")).alias("others"))
+        yield pa.RecordBatch.from_arrays(
+            [
+                *[batch.column(c) for c in ("leader", "node", "component")],
+                pa.array(mass, pa.int64()),
+                pa.array(size, pa.float64()),
+                pa.array(partner, pa.float64()),
+                pa.ListArray.from_arrays(pa.array(at, pa.int32()), others),
+            ],
+            ["leader", "node", "component", "mass", "size", "partner", "others"],
         )
-        open_buckets = saved(open_buckets, "buckets", count)
-        if open_buckets.isEmpty():
-            return grouped
-        members = saved(members.join(open_buckets, "band"), "candidates", count)
-        count = members.count()
-        chance = F.pmod(F.xxhash64("node", F.lit(wanted)), F.lit(1 << 30)) / F.lit(1 << 30)
-        leaders = members.where((F.col("component") != F.col("largest")) & (chance < F.lit(wanted) / F.col("others")))
-        leaders = leaders.select("band", F.col("node").alias("leader"), F.col("component").alias("led"), *_of_leader())
-        leaders = saved(leaders, "leaders", count)
-        members = members.select("band", "node", *SKETCH, "component")
-        wanted *= 4
-
-
-def _of_leader() -> list[Column]:
-    return [F.col(side).alias(f"leader_{side}") for side in SKETCH]
+
+
+def _smaller_texts(beside: DataFrame) -> DataFrame:
+    """Pairs that can be near copies without sharing a shingle that their leader lacks."""
+    # One of the two is outside the leader's class; such a text's partners are smaller than the leader.
+    outside = beside.where("component <> leading and partner > 0")
+    largest = outside.groupBy("leader").agg(F.max("partner").alias("largest"))
+    inner = beside.where("partner > 0").join(largest, "leader").where("size <= largest")
+    a = outside.select("leader", *[F.col(c).alias(f"{c}_a") for c in ("node", "component", "size", "partner")])
+    b = inner.select("leader", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "size", "partner")])
+    met = a.join(b, "leader").where("component_a <> component_b and size_a <= partner_b and size_b <= partner_a")
+    return met.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+
+def _rare_shingles(beside: DataFrame) -> DataFrame:
+    """Buckets of texts that share one of their rarest shingles beside the same leader.
+
+    Near copies miss at most a fifth of each other's weight.  Taken from the
+    rarest on, the first shingle that they share lies within that fifth.
+    """
+    each = beside.select("leader", "node", "component", "mass", F.explode("others").alias("other"))
+    each = saved(each.select("leader", "node", "component", "mass", "other.shingle", "other.weight"), "shingles")
+    held = each.groupBy("leader", "shingle").agg(F.count("*").alias("held")).where("held > 1")
+    alone = beside.select("leader", "node", F.aggregate("others", F.lit(0).cast("long"), lambda total, x: total + x.weight).alias("all"))
+    of_text = Window.partitionBy("leader", "node")
+    before = of_text.orderBy("held", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    common = each.join(held, ["leader", "shingle"]).join(alone, ["leader", "node"])
+    passed = F.col("all") - F.sum("weight").over(of_text) + F.coalesce(F.sum("weight").over(before), F.lit(0))
+    common = common.withColumn("passed", passed).where(F.col("passed") <= (1 - SIMILARITY + ROUNDING) * F.col("mass"))
+    return saved(common.select(F.xxhash64("leader", "shingle").alias("bucket"), "node", "component", "held"), "rare")
 
 
 def _weighted_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:

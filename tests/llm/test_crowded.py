@@ -45,6 +45,33 @@ def test_classes_match_all_pairs_among_strangers_with_a_common_passage(spark):
     assert {row["doc_id"]: row["class_id"] for row in near_dups.near_duplicates(table).collect()} == want
 
 
+def test_candidates_grow_with_the_number_of_altered_copies(spark, monkeypatch):
+    draw = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+
+    def altered(words, places):
+        return [f"x{draw.randrange(10**9)}" if i in places else word for i, word in enumerate(words)]
+
+    strangers = [altered(base, set(range(draw.randrange(5, 30), 150, 33))) for _ in range(600)]
+    texts = [base, *strangers, *[altered(text, {0}) for text in strangers[:20]], base[:132], base[:118]]
+    want = {i: i for i in range(601)} | {601 + i: 1 + i for i in range(20)} | {621: 0, 622: 0}
+    assert plain_similarity(strangers[0], base) < 0.8 and plain_similarity(base[:118], base) < 0.8  # joined by a chain
+
+    counts = []  # candidates before and after the sketch
+    saved = near_dups.saved
+
+    def counting(table, name, rows=None):
+        written = saved(table, name, rows)
+        if name == "pairs":
+            counts.append(written.count())
+        return written
+
+    monkeypatch.setattr(near_dups, "saved", counting)
+    table = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    assert {row["doc_id"]: row["class_id"] for row in near_dups.near_duplicates(table).collect()} == want
+    assert sum(counts) < 40 * len(texts)  # all pairs are 311 times as many
+
+
 def test_hashing_a_batch_takes_little_memory():
     texts = [" ".join(f"word{i * j}" for j in range(300)) for i in range(1500)]
     batch = pa.RecordBatch.from_arrays([pa.array(range(1500)), pa.array(range(1500)), pa.array(texts)], ["doc_id", "text_hash", "text"])

@@ -11,7 +11,9 @@ whole texts.  A crowded bucket is not paired with itself.  Its members are
 compared with a leader.  Those that are then still in different components
 are near copies only if they also share something that the leader lacks, or
 if one is smaller than the leader: they move to new buckets, by the rarest
-shingles that they hold beside the leader's.  So the candidates of many
+shingles that they hold beside the leader's.  New buckets that are crowded
+are split in the same way, by leaders of their own, until what is left to
+compare outright is no more than the documents' bands.  So the candidates of many
 altered copies of one text, or of many texts with one passage, grow with
 their number.  Pairs that merely share a passage part on a sketch, one bit
 for each of many registers, before they are verified.
@@ -39,7 +41,6 @@ BANDS, ROWS = 26, 5  # a pair at similarity 0.8 shares a band with probability 0
 SKETCH_BITS, MOST_DIFFERENT = 128, 27
 PAIRS_PER_TASK = 2000
 CROWD = 16  # members of a bucket that are still compared with each other outright
-SPLITS = 1  # times that crowded buckets are split; whatever is left in one bucket then is compared outright
 
 SKETCH = [f"sketch_{i}" for i in range(SKETCH_BITS // 64)]
 
@@ -222,8 +223,8 @@ def _link(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     count = members.count()
     sets = _weighted_sets(docs, nodes, members.select("node").distinct())
     sketches = nodes.select("node", *SKETCH)
-    links, grouped, pairs = None, None, None
-    for split in range(SPLITS + 1):
+    links, grouped, pairs, before = None, None, None, None
+    while True:
         led = _with_leaders(members, count)
         met = led.where("component <> leading").select(F.col("node").alias("a"), F.col("leader").alias("b"))
         found = _near_copies(met, sketches, sets, count)
@@ -232,11 +233,15 @@ def _link(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             grouped = saved(connected_components(links), "components", count)
         # A leader has met its whole bucket; what is left are pairs of other members in different components.
         left = _unsettled(led.drop("component", "leading").join(grouped, "node", "left"), count)
-        few = _all_pairs(left if split == SPLITS else left.where(F.col("held") <= CROWD))
-        pairs = few if pairs is None else pairs.union(few)
         crowded = left.where(F.col("held") > CROWD)
-        if split == SPLITS or crowded.isEmpty():
+        outright = crowded.agg(F.sum("held")).first()[0] or 0
+        # Copies of many sources need a split for each source; one that no longer halves the work is the last.
+        last = outright <= count or (before is not None and 2 * outright > before)
+        few = _all_pairs(left if last else left.where(F.col("held") <= CROWD))
+        pairs = few if pairs is None else pairs.union(few)
+        if last:
             break
+        before = outright
         beside = _beside_leaders(crowded, grouped, sets, count)
         pairs = pairs.union(_smaller_texts(beside))
         members = _unsettled(_rare_shingles(beside), count)

@@ -72,6 +72,28 @@ def test_candidates_grow_with_the_number_of_altered_copies(spark, monkeypatch):
     assert sum(counts) < 40 * len(texts)  # all pairs are 311 times as many
 
 
+def test_texts_of_two_sources_are_split_by_both(spark, monkeypatch):
+    # Made-up texts: all share 60 words, each half shares 25 more, and 15 are their own.
+    texts = [
+        [f"common{i}" for i in range(60)] + [f"half{text % 2}_{i}" for i in range(25)] + [f"own{text}_{i}" for i in range(15)]
+        for text in range(300)
+    ]
+    assert 0.7 < plain_similarity(texts[0], texts[2]) < 0.8
+    counts = []
+    saved = near_dups.saved
+
+    def counting(table, name, rows=None):
+        written = saved(table, name, rows)
+        if name == "pairs":
+            counts.append(written.count())
+        return written
+
+    monkeypatch.setattr(near_dups, "saved", counting)
+    table = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    assert all(row["class_id"] == row["doc_id"] for row in near_dups.near_duplicates(table).collect())
+    assert sum(counts) < 20 * len(texts)  # the pairs within one half are 37 times as many as the texts
+
+
 def test_hashing_a_batch_takes_little_memory():
     texts = [" ".join(f"word{i * j}" for j in range(300)) for i in range(1500)]
     batch = pa.RecordBatch.from_arrays([pa.array(range(1500)), pa.array(range(1500)), pa.array(texts)], ["doc_id", "text_hash", "text"])
